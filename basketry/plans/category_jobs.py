@@ -39,3 +39,46 @@ def top_categories(spark: SparkSession, tables_dir: str, n: int = 50, output: st
 
 def top_categories_per_state(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return C.top_categories_per_state(*_inputs(spark, tables_dir, "state"), n=n)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating each result.
+
+BUSINESS_CATEGORIES_SQL = """
+SELECT business_id, pos::INT AS position, parts[pos] AS category FROM (
+  SELECT business_id, string_split(categories, ', ') AS parts FROM business_rows WHERE categories IS NOT NULL
+) , LATERAL (SELECT unnest(range(1, len(parts) + 1)) AS pos)
+"""
+
+REVIEW_BUSINESS_JOIN_SQL = """
+SELECT r.business_id, b.categories, r.stars
+FROM review_rows r JOIN business_rows b ON r.business_id = b.business_id
+WHERE b.categories IS NOT NULL
+"""
+
+_REVIEW_CATEGORY_PAIRS = """
+  SELECT b.state, unnest(string_split(b.categories, ', ')) AS category, r.stars
+  FROM review_rows r JOIN business_rows b ON r.business_id = b.business_id
+  WHERE b.categories IS NOT NULL
+"""
+
+CATEGORY_AVG_STARS_SQL = f"""
+SELECT category, count(stars)::BIGINT AS n_reviews, avg(stars)::DOUBLE AS avg_stars
+FROM ({_REVIEW_CATEGORY_PAIRS}) GROUP BY category HAVING count(stars) > 0
+"""
+
+TOP_CATEGORIES_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY avg_stars DESC, category)::INT AS rank, category, avg_stars
+  FROM (SELECT category, avg(stars)::DOUBLE AS avg_stars FROM ({_REVIEW_CATEGORY_PAIRS})
+        GROUP BY category HAVING count(stars) > 0))
+WHERE rank <= 50
+"""
+
+TOP_CATEGORIES_PER_STATE_SQL = f"""
+SELECT state, rank, category, avg_stars FROM (
+  SELECT state, row_number() OVER (PARTITION BY state ORDER BY avg_stars DESC, category)::INT AS rank,
+         category, avg_stars
+  FROM (SELECT state, category, avg(stars)::DOUBLE AS avg_stars FROM ({_REVIEW_CATEGORY_PAIRS})
+        WHERE state IS NOT NULL GROUP BY state, category HAVING count(stars) > 0))
+WHERE rank <= 10
+"""

@@ -72,3 +72,40 @@ def partition_report_custom(
     )
     _write_report(spark, result, layout, output, "partition-report-custom")
     return result
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating each result.
+
+PORTABLE_HASH_SQL = "('0x' || substr(md5({}), 1, 8))::BIGINT"
+
+PARTITION_BY_KEY_SQL = f"""
+SELECT user_id, ({PORTABLE_HASH_SQL.format('user_id')} % 20)::INT AS partition
+FROM (SELECT DISTINCT user_id FROM review_rows)
+"""
+
+PARTITION_PROFILE_SQL = f"""
+SELECT p.range::INT AS partition, count(x.user_id)::BIGINT AS n_rows
+FROM range(20) p LEFT JOIN (
+  SELECT user_id, ({PORTABLE_HASH_SQL.format('user_id')} % 20) AS part
+  FROM (SELECT DISTINCT user_id, business_id FROM review_rows)) x ON x.part = p.range
+GROUP BY 1
+"""
+
+BUSINESS_PARTITION_SKEW_SQL = f"""
+SELECT partition, n_rows, n_rows / sum(n_rows) OVER () AS share FROM (
+  SELECT p.range::INT AS partition, count(x.business_id)::BIGINT AS n_rows
+  FROM range(20) p LEFT JOIN (
+    SELECT business_id, ({PORTABLE_HASH_SQL.format('business_id')} % 20) AS part FROM review_rows) x
+  ON x.part = p.range GROUP BY 1)
+"""
+
+PARTITION_REPORT_DEFAULT_SQL = """
+SELECT user_id, count(DISTINCT business_id)::BIGINT AS n_businesses
+FROM review_rows GROUP BY user_id HAVING count(DISTINCT business_id) > 10
+"""
+
+PARTITION_REPORT_CUSTOM_SQL = f"""
+SELECT user_id, count(DISTINCT business_id)::BIGINT AS n_businesses,
+       ({PORTABLE_HASH_SQL.format('user_id')} % 20)::INT AS partition
+FROM review_rows GROUP BY user_id HAVING count(DISTINCT business_id) > 10
+"""

@@ -115,3 +115,68 @@ def review_report(
     report = materialise(report.select("A", "B", "C", "D", "E"))
     write_json(report, os.path.join(output_folder(spark, output, "review-report"), "report"), single_file=True)
     return report
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating each result.
+
+DISTINCT_BUSINESS_COUNT_SQL = "SELECT count(DISTINCT business_id)::BIGINT AS n_businesses FROM review_rows"
+
+ACTIVE_USER_COUNT_SQL = """
+SELECT count(*)::BIGINT AS n_users
+FROM (SELECT user_id FROM review_rows GROUP BY user_id HAVING count(*) > 10)
+"""
+
+REVIEWS_PER_YEAR_SQL = """
+SELECT row_number() OVER (ORDER BY n_reviews DESC, year DESC)::INT AS rank, year, n_reviews
+FROM (SELECT CAST(substr(date, 1, 4) AS INT) AS year, count(*)::BIGINT AS n_reviews
+      FROM review_rows WHERE date IS NOT NULL GROUP BY 1)
+"""
+
+STAR_REVIEW_COUNT_SQL = "SELECT count(*) FILTER (WHERE stars = 2)::BIGINT AS n_reviews FROM review_rows"
+
+STAR_HISTOGRAM_SQL = "SELECT stars, count(*)::BIGINT AS n_reviews FROM review_rows GROUP BY stars"
+
+USER_REVIEW_COUNTS_SQL = """
+SELECT user_id, count(*)::BIGINT AS n_reviews, count(DISTINCT business_id)::BIGINT AS n_businesses
+FROM review_rows GROUP BY user_id
+"""
+
+USERS_OVER_N_BUSINESSES_SQL = """
+SELECT user_id, count(DISTINCT business_id)::BIGINT AS n_businesses
+FROM review_rows GROUP BY user_id HAVING count(DISTINCT business_id) > 10
+"""
+
+DISTINCT_USER_BUSINESS_PAIRS_SQL = "SELECT DISTINCT user_id, business_id FROM review_rows"
+
+BUSINESS_REVIEW_STATS_SQL = """
+SELECT business_id, count(*)::BIGINT AS n_reviews, count(DISTINCT user_id)::BIGINT AS n_users,
+       count(stars)::BIGINT AS n_rated, sum(stars)::DOUBLE AS sum_stars, avg(stars)::DOUBLE AS avg_stars
+FROM review_rows GROUP BY business_id
+"""
+
+YEARLY_ACTIVE_USERS_SQL = """
+SELECT year, count(*) FILTER (WHERE n > 10)::BIGINT AS n_users, sum(n)::BIGINT AS n_reviews
+FROM (SELECT CAST(substr(date, 1, 4) AS INT) AS year, user_id, count(*) AS n
+      FROM review_rows WHERE date IS NOT NULL GROUP BY 1, 2)
+GROUP BY year
+"""
+
+DEDUPE_REVIEWS_SQL = "SELECT DISTINCT * FROM review_rows"
+
+ORPHAN_REVIEWS_SQL = """
+SELECT business_id, count(*)::BIGINT AS n_reviews FROM review_rows
+WHERE business_id NOT IN (SELECT business_id FROM business_rows WHERE business_id IS NOT NULL)
+GROUP BY business_id
+"""
+
+QUARANTINE_BAD_REVIEWS_SQL = """
+SELECT review_id, any_value(reasons) AS reasons FROM (
+  SELECT review_id, list_filter([
+      CASE WHEN stars IS NULL OR stars NOT IN (1, 2, 3, 4, 5) THEN 'stars' END,
+      CASE WHEN date IS NULL OR NOT regexp_full_match(substr(date, 1, 4), '[0-9]{4}') THEN 'date' END,
+      CASE WHEN text IS NULL THEN 'text' END], lambda x: x IS NOT NULL) AS reasons
+  FROM review_rows)
+WHERE len(reasons) > 0 GROUP BY review_id
+"""
+
+LOAD_STOPWORDS_SQL = "SELECT DISTINCT word FROM stopword_lines"

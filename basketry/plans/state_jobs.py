@@ -60,3 +60,18 @@ def state_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count("*").alias("n_pairs"),
         F.count_distinct("user_id", "business_id").alias("n_distinct_pairs"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating each result.
+
+STATE_USER_BUSINESS_PAIRS_SQL = """
+SELECT r.user_id, r.business_id FROM review_rows r JOIN business_rows b ON r.business_id = b.business_id
+WHERE b.state = 'NV'
+"""
+
+READ_PAIRS_CSV_SQL = STATE_USER_BUSINESS_PAIRS_SQL
+
+STATE_PAIR_COUNTS_SQL = """
+SELECT b.state, count(*)::BIGINT AS n_pairs, count(DISTINCT (r.user_id, r.business_id))::BIGINT AS n_distinct_pairs
+FROM review_rows r JOIN business_rows b ON r.business_id = b.business_id GROUP BY b.state
+"""

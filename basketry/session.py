@@ -17,7 +17,9 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "basketry") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "basketry", checkpoint_dir: str | None = None
+) -> SparkSession:
     """A local session with AQE on and the web UI off."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -29,6 +31,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "baske
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -45,13 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     ``/tmp`` is created and recorded in the session; on a cluster the setting
     is required, because a machine-local folder is not visible to executors.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_KEY, None)
     if not root:
+        current = sc.getCheckpointDir()
+        if current:
+            return os.path.dirname(current.rstrip("/"))
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="basketry-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
