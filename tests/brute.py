@@ -120,3 +120,50 @@ def state_baskets(tables_dir: str, state: str = "NV", f: int = 5) -> dict[str, s
         if b in keep:
             baskets.setdefault(u, set()).add(b)
     return {u: s for u, s in baskets.items() if len(s) > f}
+
+
+# Raw JSON review drops ----------------------------------------------------
+
+import json
+
+
+def json_object(line):
+    try:
+        v = json.loads(line)
+    except (ValueError, TypeError):
+        return None
+    return v if isinstance(v, dict) else None
+
+
+def json_kind(v) -> str:
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, int):
+        return "integer"
+    if isinstance(v, float):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    return "array" if isinstance(v, list) else "object"
+
+
+def good_review(o) -> bool:
+    if o is None:
+        return False
+    for k in ("review_id", "user_id", "business_id"):
+        if not (isinstance(o.get(k), str) and o[k] != ""):
+            return False
+    if json_kind(o.get("stars")) not in ("integer", "number"):
+        return False
+    if not isinstance(o.get("text"), str) or not isinstance(o.get("date"), str):
+        return False
+    return all(json_kind(o.get(k)) in ("null", "integer") for k in ("useful", "funny", "cool"))
+
+
+def parsed_row(no, o, arrived):
+    return (
+        int(no), o["review_id"], o["user_id"], o["business_id"], float(o["stars"]),
+        o.get("useful"), o.get("funny"), o.get("cool"), o["text"], o["date"], arrived,
+    )
