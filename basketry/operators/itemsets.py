@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 
 from basketry.functions.hashing import hash_bucket
 from basketry.operators.joins import broadcast_if_small
-from basketry.session import checkpoint_root
+from basketry.session import reliable_checkpoint
+
 
 def _persist(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the session's shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Reliable checkpoint of a level into the shared checkpoint folder."""
+    return reliable_checkpoint(df)
 
 
 def thresholds_table(items: DataFrame, t: int) -> DataFrame:

@@ -84,3 +84,20 @@ def top_words_by_stars(reviews: DataFrame, stopwords: DataFrame, i: int = 10) ->
     counts = token_rows(rated, stopwords, ["stars"]).groupBy("stars", "word").agg(F.count("*").alias("n"))
     ranked = top_k_per_group(counts, ["stars"], _word_order(), i, salt_key="word")
     return ranked.select("stars", F.col("rank").cast("int"), "word", "n")
+
+
+def approx_top_words(reviews: DataFrame, stopwords: DataFrame, i: int = 10, y: int = 2018) -> DataFrame:
+    """Statistic E from a Count-Min pass and an exact recount of the heavy tokens only.
+
+    When the heavy tokens cannot certify the top ``i`` (too few tokens, or the
+    i-th count below the sketch's cut) the exact count decides instead.
+    """
+    from basketry.operators.sketches import heavy_hitters
+
+    of_year = reviews.where(year_prefix_matches("date", y)).select("text")
+    tokens = token_rows(of_year, stopwords)
+    counts, certain = heavy_hitters(tokens, "word", i)
+    if not certain:
+        counts = tokens.groupBy("word").agg(F.count("*").alias("n"))
+    ranked = top_k(counts, _word_order(), i)
+    return ranked.select(F.col("rank").cast("int"), "word", "n")

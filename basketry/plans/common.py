@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.session import checkpoint_root, run_folder
+from basketry.session import reliable_checkpoint, run_folder
 
 
 def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
@@ -19,5 +19,4 @@ def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
 
 def materialise(df: DataFrame) -> DataFrame:
     """Checkpoint a result that is both written and returned, so it is computed once."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return reliable_checkpoint(df)

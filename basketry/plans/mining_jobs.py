@@ -132,12 +132,20 @@ def frequent_itemsets_per_year(spark: SparkSession, tables_dir: str, t: int = 10
 def _son_report(
     spark: SparkSession, frequent: DataFrame, candidates: DataFrame, with_support: bool, output: str | None, name: str
 ) -> None:
-    """JSON report: one line per kind and size, each holding that size's sorted itemsets."""
+    """JSON report of the candidates, then the frequent itemsets, each grouped by size and sorted.
+
+    One line per itemset under a global sort by (section, size, itemset): the
+    sort range-partitions the rows, so no size is ever gathered into one task,
+    and the part files read in name order give the report in order.
+    """
     out = output_folder(spark, output, name)
-    f = I.itemsets_by_size(frequent, with_support=with_support).withColumn("kind", F.lit("Frequent Itemsets"))
-    c = I.itemsets_by_size(candidates.withColumn("support", F.lit(None).cast("bigint")), with_support=False)
-    c = c.withColumn("kind", F.lit("Candidates"))
-    write_json(c.unionByName(f, allowMissingColumns=True).orderBy("kind", "size"), os.path.join(out, "report"))
+    c = candidates.select(F.lit(0).alias("section"), F.lit("Candidates").alias("kind"), "size", "itemset")
+    f = frequent.select(
+        F.lit(1).alias("section"), F.lit("Frequent Itemsets").alias("kind"), "size", "itemset",
+        *(["support"] if with_support else []),
+    )
+    rows = c.unionByName(f, allowMissingColumns=True).orderBy("section", "size", "itemset")
+    write_json(rows.drop("section"), os.path.join(out, "report"))
 
 
 def _son_rows(frequent: DataFrame, candidates: DataFrame) -> DataFrame:

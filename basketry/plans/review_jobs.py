@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import reviews as R
+from basketry.operators import sketches as S
 from basketry.operators import words as W
 from basketry.plans.common import materialise, output_folder
 from basketry.sources import tables
@@ -74,6 +75,17 @@ def quarantine_bad_reviews(spark: SparkSession, tables_dir: str, output: str | N
     return spark.read.parquet(os.path.join(out, "quarantine"))
 
 
+def approx_distinct_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistic A from a HyperLogLog sketch (relative error well under 5%)."""
+    return S.approx_distinct(tables.reviews(spark, tables_dir, "business_id"), "business_id", "n_businesses")
+
+
+def approx_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business, the estimated number of distinct reviewers."""
+    rv = tables.reviews(spark, tables_dir, "business_id", "user_id")
+    return S.approx_distinct_by(rv, "business_id", "user_id", "n_users")
+
+
 def load_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load_stopwords(tables.stopword_lines(spark, tables_dir))
 

@@ -33,3 +33,7 @@ def top_words_per_year(spark: SparkSession, tables_dir: str, i: int = 10) -> Dat
 
 def top_words_by_stars(spark: SparkSession, tables_dir: str, i: int = 10) -> DataFrame:
     return W.top_words_by_stars(*_inputs(spark, tables_dir, "stars", "text"), i=i)
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str, i: int = 10, y: int = 2018) -> DataFrame:
+    return W.approx_top_words(*_inputs(spark, tables_dir, "date", "text"), i=i, y=y)

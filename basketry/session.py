@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -70,3 +70,34 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared checkpoint folder, computing it once.
+
+    A checkpoint of an uncached plan runs the plan a second time to write the
+    files, so the plan is cached while the checkpoint is written.  The result
+    keeps its partitioning and no longer depends on the plan's inputs, so a
+    lost executor recomputes nothing upstream of it.
+    """
+    checkpoint_root(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
+def write_stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the checkpoint root
+    and return a DataFrame reading it back.
+
+    This cuts the lineage like a reliable checkpoint, but the plan runs only
+    once (a checkpoint computes an uncached plan a second time to write it),
+    the files are columnar, and the optimizer sees their real size when it
+    chooses join strategies for the next step.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:16]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
