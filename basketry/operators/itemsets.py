@@ -290,3 +290,71 @@ def itemsets_by_size(itemsets: DataFrame, with_support: bool = True) -> DataFram
         F.count("*").alias("n_itemsets"),
         F.array_sort(F.collect_list(entry)).alias("itemsets"),
     )
+
+
+def sample_baskets(items: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Items of a reproducible random sample of baskets.
+
+    A basket is kept when a seeded hash of its id falls below ``fraction``, so
+    the sample does not depend on partitioning or row order.
+    """
+    scale = 1 << 30
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col("basket_id")), F.lit(scale))
+    return items.where(u < F.lit(int(fraction * scale)))
+
+
+def _negative_border(known: DataFrame, all_items: DataFrame, counted: DataFrame) -> DataFrame:
+    """Itemsets not yet counted whose every subset one smaller is in ``known``.
+
+    ``known`` holds ``grp, itemset, size`` and is closed under subsets.
+    """
+    singles = all_items.select("grp", F.array("item").alias("itemset")).distinct()
+    max_k = known.agg(F.max("size")).first()[0] or 0
+    levels = [singles]
+    for k in range(2, max_k + 2):
+        prev = known.where(F.col("size") == k - 1)
+        levels.append(next_candidates(prev, k).select("grp", "itemset"))
+    border = levels[0]
+    for lv in levels[1:]:
+        border = border.unionByName(lv)
+    return border.join(counted.select("grp", "itemset"), ["grp", "itemset"], "left_anti").distinct()
+
+
+def sampled_frequent_itemsets(items: DataFrame, t: int, fraction: float = 0.2, seed: int = 17) -> DataFrame:
+    """Frequent itemsets found from a sample of baskets and confirmed over all of them.
+
+    Toivonen's method: mine the sample at a lowered threshold, then count the
+    sample's itemsets and their negative border (the smallest itemsets not
+    found in the sample) over all baskets.  When no border itemset is frequent,
+    the frequent itemsets found are all of them.  Otherwise the frequent
+    border itemsets join the known ones and the new border is counted, until
+    none is frequent, so the result is exact whatever the sample.  Returns
+    ``grp, itemset, size, support`` with supports over all baskets.
+    """
+    sample = sample_baskets(items, fraction, seed)
+    n_all = items.select("basket_id").distinct().count()
+    n_sample = sample.select("basket_id").distinct().count()
+    if n_all == 0:
+        return _empty_levels(items)
+    lowered = max(2, int(0.8 * t * n_sample / n_all))
+    known = _persist(
+        mine_frequent(sample, thresholds_table(sample, lowered)).select("grp", "itemset", "size")
+    )
+    counted = _persist(items.limit(0).select("grp", F.array("item").alias("itemset"), F.lit(0).alias("size"),
+                                               F.lit(0).cast("bigint").alias("support")))
+    while True:
+        border = _persist(_negative_border(known, items, counted).withColumn("size", F.size("itemset").cast("int")))
+        to_count = known.join(counted.select("grp", "itemset"), ["grp", "itemset"], "left_anti").unionByName(border)
+        new_counts = count_candidates(items, known.select("itemset").unionByName(border.select("itemset")))
+        counted = _persist(
+            counted.unionByName(new_counts.join(to_count.select("grp", "itemset"), ["grp", "itemset"], "left_semi"))
+        )
+        frequent_border = border.join(
+            counted.where(F.col("support") >= t).select("grp", "itemset"), ["grp", "itemset"], "left_semi"
+        )
+        if frequent_border.isEmpty():
+            break
+        known = _persist(
+            counted.where(F.col("support") >= t).select("grp", "itemset", "size")
+        )
+    return counted.where(F.col("support") >= t)

@@ -248,3 +248,12 @@ def son_pcy(
     freq = materialise(I.son_verify(items, cands, t).select(*ITEMSET_COLUMNS))
     _son_report(spark, freq, cands, True, output, "son-pcy")
     return _son_rows(freq, cands)
+
+
+def sampled_frequent_itemsets(
+    spark: SparkSession, tables_dir: str, y: int = 2017, t: int = 10, fraction: float = 0.2, seed: int = 17
+) -> DataFrame:
+    """Case-1 frequent itemsets mined from a sample of baskets, confirmed over all baskets."""
+    items = materialise(visit_items(spark, tables_dir, y, 1))
+    found = I.sampled_frequent_itemsets(items, t, fraction, seed)
+    return found.select("itemset", "size", F.col("support").cast("double").alias("support"))

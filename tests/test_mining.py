@@ -156,3 +156,17 @@ def test_pcy_frequent_buckets(spark, sf001):
         c.update(brute.h(f"{a},{b2}") % 30_000_000 for a, b2 in combinations(sorted(b), 2))
     want = {(k, v) for k, v in c.items() if v >= t}
     assert {tuple(r) for r in M.pcy_frequent_buckets(spark, sf001).collect()} == want
+
+
+def test_sampled_frequent_itemsets(spark, sf001, odd):
+    for folder in (sf001, odd):
+        freq = brute.apriori(list(brute.visit_baskets(folder, 2017).values()), 10)
+        got = {(tuple(r.itemset), r.support) for r in M.sampled_frequent_itemsets(spark, folder).collect()}
+        assert got == {(s, float(n)) for s, n in freq.items()}
+
+
+def test_sampled_frequent_itemsets_other_seeds(spark, sf001):
+    freq = brute.apriori(list(brute.visit_baskets(sf001, 2017).values()), 4)
+    for seed in (1, 2):
+        got = {(tuple(r.itemset), r.support) for r in M.sampled_frequent_itemsets(spark, sf001, t=4, seed=seed).collect()}
+        assert got == {(s, float(n)) for s, n in freq.items()}
