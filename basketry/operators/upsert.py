@@ -52,3 +52,17 @@ def apply_versions(base: DataFrame, winners: DataFrame) -> DataFrame:
 def upsert_reviews(base: DataFrame, changes: DataFrame) -> DataFrame:
     """The merged review table: one row per review_id."""
     return apply_versions(base, latest_versions(changes))
+
+
+def latest_lines(changes: DataFrame) -> DataFrame:
+    """Per review_id, the winning change line itself, in the same columns.
+
+    Reducing lines this way is associative: the winner over a union of batches
+    is the winner over the batches' own winners, so a stream can keep only
+    each batch's winners.
+    """
+    key = version_key(F.col("date"), F.col("arrived_at"), F.col("line_no"))
+    cols = changes.columns
+    row = F.struct(*[F.col(c) for c in cols if c != "review_id"])
+    best = changes.groupBy("review_id").agg(F.max_by(row, key).alias("row"))
+    return best.select("review_id", "row.*").select(*cols)
