@@ -164,7 +164,7 @@ def mine_frequent(
     counts only pairs that fall in a frequent PCY bucket; the result is the
     same, the count is smaller.  ``max_size`` stops after that level.
     """
-    th = thresholds.select("grp", "threshold").where(F.col("threshold") > 0)
+    th = _persist(thresholds.select("grp", "threshold").where(F.col("threshold") > 0))
     f1 = _persist(frequent_items(items, th))
     levels = [f1.select("grp", F.array("item").alias("itemset"), F.lit(1).cast("int").alias("size"), "support")]
     if f1.isEmpty() or max_size == 1:
@@ -253,6 +253,32 @@ def son_candidates(
     return per_chunk.select("itemset", "size").distinct()
 
 
+def son_mine(
+    items: DataFrame, t: int, n_chunks: int = 4, pcy_buckets: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """SON candidates and the frequent itemsets in one level-wise run.
+
+    The chunks (groups ``0 .. n_chunks-1``, scaled thresholds) and the whole
+    basket set (group ``n_chunks``, threshold ``t``) are mined together: the
+    same joins and shuffles serve all of them, and the whole-set group gives
+    exactly the supports a second counting pass over all baskets would.
+    Returns ``(candidates, frequent)``: ``itemset, size`` and
+    ``itemset, size, support``.
+    """
+    from basketry.operators.baskets import with_chunks
+
+    chunked = with_chunks(items, n_chunks)
+    whole = items.withColumn("grp", F.lit(n_chunks).cast(chunked.schema["grp"].dataType))
+    th = chunk_thresholds(chunked, t, n_chunks).select(F.col("chunk").alias("grp"), "threshold")
+    th = th.unionByName(
+        th.sparkSession.range(1).select(F.lit(n_chunks).alias("grp"), F.lit(int(t)).cast("bigint").alias("threshold"))
+    ).where(F.col("threshold") > 0)
+    found = _persist(mine_frequent(chunked.unionByName(whole), th, pcy_buckets=pcy_buckets))
+    candidates = found.where(F.col("grp") < n_chunks).select("itemset", "size").distinct()
+    frequent = found.where(F.col("grp") == n_chunks).select("itemset", "size", "support")
+    return candidates, frequent
+
+
 def son_verify(items: DataFrame, candidates: DataFrame, t: int) -> DataFrame:
     """SON pass 2: candidates held by at least ``t`` of all baskets."""
     counted = count_candidates(items, candidates)

@@ -164,8 +164,7 @@ def son_apriori(
     if t < 1:
         raise ValueError(f"support threshold must be at least 1, not {t!r}")
     items = materialise(visit_items(spark, tables_dir, y, case))
-    cands = materialise(I.son_candidates(items, t, N_CHUNKS))
-    freq = materialise(I.son_verify(items, cands, t).select(*ITEMSET_COLUMNS))
+    cands, freq = I.son_mine(items, t, N_CHUNKS)
     _son_report(spark, freq, cands, False, output, f"son-apriori-case{case}")
     return _son_rows(freq, cands)
 
@@ -244,8 +243,7 @@ def son_pcy(
     t = pcy_threshold(_n_baskets(items)) if t is None else t
     if t < 1:
         raise ValueError(f"support threshold must be at least 1, not {t!r}")
-    cands = materialise(I.son_candidates(items, t, N_CHUNKS, pcy_buckets=n_buckets))
-    freq = materialise(I.son_verify(items, cands, t).select(*ITEMSET_COLUMNS))
+    cands, freq = I.son_mine(items, t, N_CHUNKS, pcy_buckets=n_buckets)
     _son_report(spark, freq, cands, True, output, "son-pcy")
     return _son_rows(freq, cands)
 
