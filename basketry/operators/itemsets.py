@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.hashing import hash_bucket
-from basketry.operators.joins import broadcast_if_small
+from basketry.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 from basketry.session import reliable_checkpoint
 
 
@@ -181,7 +181,8 @@ def mine_frequent(
     k = 2
     while True:
         fk = _persist(_count_level(occ, th, k))
-        if fk.isEmpty():
+        n_fk = fk.count()
+        if n_fk == 0:
             break
         levels.append(fk)
         if max_size is not None and k >= max_size:
@@ -189,7 +190,11 @@ def mine_frequent(
         occ = _persist(occ.join(fk.select("grp", "itemset"), ["grp", "itemset"], "left_semi"))
         k += 1
         cands = next_candidates(fk, k)
-        occ = _extend(occ, trimmed).join(broadcast_if_small(cands), ["grp", "itemset"], "left_semi")
+        # n frequent itemsets make at most n (n - 1) / 2 candidates: a proven bound
+        # that spares counting the candidates before broadcasting them.
+        bounded = n_fk * (n_fk - 1) // 2 <= BROADCAST_ROW_LIMIT
+        cands = F.broadcast(cands) if bounded else broadcast_if_small(cands)
+        occ = _extend(occ, trimmed).join(cands, ["grp", "itemset"], "left_semi")
     return _union(levels)
 
 
