@@ -87,17 +87,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     finally:
         df.unpersist()
 
-
-def write_stage(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Write ``df`` as a Parquet table in a new folder under the checkpoint root
-    and return a DataFrame reading it back.
-
-    This cuts the lineage like a reliable checkpoint, but the plan runs only
-    once (a checkpoint computes an uncached plan a second time to write it),
-    the files are columnar, and the optimizer sees their real size when it
-    chooses join strategies for the next step.
-    """
-    spark = df.sparkSession
-    path = os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:16]}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
