@@ -136,11 +136,20 @@ def validate_reviews(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     four-digit year prefix), ``text`` (null; empty text passes).  Returns
     ``(clean, quarantine)``; the quarantine has ``review_id, reasons``.
     """
+    return split_checked_reviews(check_reviews(reviews))
+
+
+def check_reviews(reviews: DataFrame) -> DataFrame:
+    """Reviews with ``reasons``, the names of the rules each one breaks, in rule order."""
     reasons = F.filter(
         F.array(*[F.when(test, F.lit(name)) for name, test in _review_failures()]),
         lambda x: x.isNotNull(),
     )
-    checked = reviews.withColumn("reasons", reasons)
+    return reviews.withColumn("reasons", reasons)
+
+
+def split_checked_reviews(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(clean, quarantine)`` from checked reviews; see :func:`validate_reviews`."""
     clean = checked.where(F.size("reasons") == 0).drop("reasons")
     bad = checked.where(F.size("reasons") > 0).select("review_id", "reasons").dropDuplicates(["review_id"])
     return clean, bad

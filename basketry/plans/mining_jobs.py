@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import baskets as B
 from basketry.operators import itemsets as I
-from basketry.plans.common import materialise, output_folder
+from basketry.plans.common import materialise, output_folder, write_split
 from basketry.plans.state_jobs import state_pairs
 from basketry.sources import tables
 from basketry.sources import visits as V
@@ -44,9 +44,11 @@ def read_visit_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_visits(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write good visits and the quarantine as Parquet tables; return the quarantine."""
     out = output_folder(spark, output, "visit-quarantine")
-    good, bad = V.validate_visit_lines(tables.visit_lines(spark, tables_dir))
-    good.select("year", "user_id", "business_id").write.parquet(os.path.join(out, "visits"))
-    bad.write.parquet(os.path.join(out, "quarantine"))
+    checked = V.check_visit_lines(tables.visit_lines(spark, tables_dir))
+    write_split(
+        checked, V.split_checked_visits, (os.path.join(out, "visits"), os.path.join(out, "quarantine")),
+        (["year", "user_id", "business_id"], None),
+    )
     return spark.read.parquet(os.path.join(out, "quarantine"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketry.operators import reviews as R
 from basketry.operators import sketches as S
 from basketry.operators import words as W
-from basketry.plans.common import materialise, output_folder
+from basketry.plans.common import materialise, output_folder, write_split
 from basketry.sources import tables
 from basketry.sources.files import write_json
 from basketry.sources.stopwords import load_stopwords as _load_stopwords
@@ -69,9 +69,8 @@ def orphan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_reviews(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write clean reviews and the quarantine as Parquet tables; return the quarantine."""
     out = output_folder(spark, output, "review-quarantine")
-    clean, bad = R.validate_reviews(tables.reviews(spark, tables_dir, *tables.REVIEW_COLUMNS))
-    clean.write.parquet(os.path.join(out, "clean"))
-    bad.write.parquet(os.path.join(out, "quarantine"))
+    checked = R.check_reviews(tables.reviews(spark, tables_dir, *tables.REVIEW_COLUMNS))
+    write_split(checked, R.split_checked_reviews, (os.path.join(out, "clean"), os.path.join(out, "quarantine")))
     return spark.read.parquet(os.path.join(out, "quarantine"))
 
 

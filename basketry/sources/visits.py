@@ -78,7 +78,16 @@ def validate_visit_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``line_no, file_name, year, user_id, business_id`` and bad is
     ``line_no, file_name, reason, line``.
     """
-    b = body_lines(lines).withColumn("reason", _reason(F.col("fields"), F.col("text")))
+    return split_checked_visits(check_visit_lines(lines))
+
+
+def check_visit_lines(lines: DataFrame) -> DataFrame:
+    """Body lines with the first broken rule in ``reason`` (null when usable)."""
+    return body_lines(lines).withColumn("reason", _reason(F.col("fields"), F.col("text")))
+
+
+def split_checked_visits(b: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(good, bad)`` from checked visit lines; see :func:`validate_visit_lines`."""
     good = b.where(F.col("reason").isNull()).select(
         "line_no", "file_name",
         F.col("fields")[0].alias("year"),
