@@ -38,6 +38,34 @@ def local_session(
     return spark
 
 
+def scale_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """SQL settings sized for a run over ``input_bytes`` of Parquet on ``total_cores`` cores.
+
+    Scans split files into pieces of ``target_partition_bytes``; the first
+    shuffle of every job gets about one partition per such piece (at least two
+    waves of tasks), and adaptive execution then merges small partitions to
+    the same size and splits skewed ones, so a key holding a large share of
+    the rows is spread over several tasks instead of spilling one.
+    """
+    pieces = max(1, input_bytes // target_partition_bytes)
+    shuffle_partitions = max(2 * total_cores, int(pieces))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

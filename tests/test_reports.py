@@ -105,3 +105,13 @@ def test_fpgrowth_equals_apriori(spark, sf001):
     a = {(tuple(r.itemset), r.support) for r in mining_jobs.frequent_itemsets(spark, sf001, t=5).collect()}
     f = {(tuple(r.itemset), r.support) for r in mining_jobs.frequent_itemsets(spark, sf001, t=5, method="fpgrowth").collect()}
     assert a == f and a
+
+
+def test_scale_settings_grow_with_input():
+    from basketry.session import scale_settings
+
+    small = scale_settings(10 << 30, 64)
+    big = scale_settings(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
