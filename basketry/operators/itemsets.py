@@ -11,9 +11,9 @@ Level k works on *occurrences* ``(grp, basket_id, itemset, last)``: the frequent
 same basket greater than its last item gives each k-itemset exactly once per
 basket; a semi-join with the A-Priori candidates (frequent (k-1)-itemsets
 joined on their common prefix, pruned by their subsets) drops the rest before
-the grouped count.  Baskets are trimmed to frequent items first.  Each level is
-checkpointed, so its lineage does not grow with the number of levels and a lost
-executor recomputes at most one level.
+the grouped count.  Baskets are trimmed to frequent items first.  Each level's
+occurrences are checkpointed, so the lineage does not grow with the number of
+levels and a lost executor recomputes at most one level.
 
 Itemsets are sorted ``array<string>``; strings compare by code point.
 """
@@ -180,6 +180,11 @@ def mine_frequent(
     occ = pairs.select("grp", "basket_id", F.array("a", "b").alias("itemset"), F.col("b").alias("last"))
     k = 2
     while True:
+        if k > 2:
+            # Extended occurrences are written once and read by the count and
+            # by the next extension; level 2 counts its pairs on the fly instead,
+            # so the occurrences of all pairs are never written.
+            occ = _persist(occ)
         fk = _persist(_count_level(occ, th, k))
         n_fk = fk.count()
         if n_fk == 0:
@@ -187,7 +192,9 @@ def mine_frequent(
         levels.append(fk)
         if max_size is not None and k >= max_size:
             break
-        occ = _persist(occ.join(fk.select("grp", "itemset"), ["grp", "itemset"], "left_semi"))
+        occ = occ.join(fk.select("grp", "itemset"), ["grp", "itemset"], "left_semi")
+        if k == 2:
+            occ = _persist(occ)
         k += 1
         cands = next_candidates(fk, k)
         # n frequent itemsets make at most n (n - 1) / 2 candidates: a proven bound
