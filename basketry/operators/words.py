@@ -33,17 +33,18 @@ def review_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Kept tokens of every review with their 1-based place among the kept tokens.
 
     Stop words are removed inside the array (``array_except`` would also
-    de-duplicate, so a broadcast set test is used instead): the stop list is
-    gathered once to the driver after its size check and inlined as a literal
-    array, then ``filter`` and ``posexplode`` run per row.
+    de-duplicate, so a set test is used instead): the stop list is gathered
+    once to the driver after its size check and inlined as a literal set, then
+    ``filter`` and ``posexplode`` run per row.
     """
     one = reviews.select("review_id", "text").dropDuplicates(["review_id"])
     stop = stopwords.select("word").distinct()
     n_stop = stop.limit(100_001).count()
     if n_stop <= 100_000:
         words = [r.word for r in stop.collect()]
-        stop_arr = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-        kept = F.filter(tokens_of("text"), lambda t: ~F.array_contains(stop_arr, t))
+        # ``isin`` over literals becomes a hash-set test (InSet) in the optimizer,
+        # so each token costs one lookup whatever the list's length.
+        kept = F.filter(tokens_of("text"), lambda t: ~t.isin(*words)) if words else tokens_of("text")
         return one.select(
             "review_id", F.posexplode(kept).alias("pos", "token")
         ).select("review_id", (F.col("pos") + 1).cast("int").alias("position"), "token")
