@@ -118,3 +118,22 @@ def test_windowed_counts_drop_rows_behind_the_watermark(spark, tmp_path):
     spark.createDataFrame(late, schema).write.mode("append").parquet(f"{src}/review_rows.parquet")
     got = {r.day_start: r.n_reviews for r in J.stream_windowed_review_counts(spark, src, lateness="1 day", output=out).collect()}
     assert got == {datetime(2024, 5, 10): 1, datetime(2024, 5, 13): 2}
+
+
+def test_replayed_batch_is_written_once(spark, sf001, tmp_path):
+    out = str(tmp_path / "replay")
+    lines = spark.read.parquet(f"{sf001}/review_json_lines.parquet")
+    write = J._ingest_batch(out)
+    write(lines, 0)
+    write(lines, 0)
+    assert J.review_ingest_view(spark, out).count() == ingest_jobs.ingest_review_json(spark, sf001).count()
+
+
+def test_latest_rows_take_the_highest_batch(spark, tmp_path):
+    from basketry.streaming.sinks import latest_rows, read_batches, write_batch
+
+    table = str(tmp_path / "counts")
+    write_batch(spark.createDataFrame([(2018, 3), (2019, 1)], "year int, n_reviews bigint"), table, 0)
+    write_batch(spark.createDataFrame([(2018, 5)], "year int, n_reviews bigint"), table, 1)
+    got = {r.year: r.n_reviews for r in latest_rows(read_batches(spark, table), ["year"]).collect()}
+    assert got == {2018: 5, 2019: 1}
