@@ -41,7 +41,7 @@ def top_categories_per_state(spark: SparkSession, tables_dir: str, n: int = 10)
     return C.top_categories_per_state(*_inputs(spark, tables_dir, "state"), n=n)
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating each result.
+# Each result stated in SQL (DuckDB, tables as views under their names), for the tests.
 
 BUSINESS_CATEGORIES_SQL = """
 SELECT business_id, pos::INT AS position, parts[pos] AS category FROM (

@@ -74,7 +74,7 @@ def partition_report_custom(
     return result
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating each result.
+# Each result stated in SQL (DuckDB, tables as views under their names), for the tests.
 
 PORTABLE_HASH_SQL = "('0x' || substr(md5({}), 1, 8))::BIGINT"
 

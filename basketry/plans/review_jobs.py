@@ -128,7 +128,7 @@ def review_report(
     return report
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating each result.
+# Each result stated in SQL (DuckDB, tables as views under their names), for the tests.
 
 DISTINCT_BUSINESS_COUNT_SQL = "SELECT count(DISTINCT business_id)::BIGINT AS n_businesses FROM review_rows"
 

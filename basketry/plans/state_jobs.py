@@ -62,7 +62,7 @@ def state_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating each result.
+# Each result stated in SQL (DuckDB, tables as views under their names), for the tests.
 
 STATE_USER_BUSINESS_PAIRS_SQL = """
 SELECT r.user_id, r.business_id FROM review_rows r JOIN business_rows b ON r.business_id = b.business_id
