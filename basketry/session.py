@@ -101,17 +101,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the shared checkpoint folder, computing it once.
+    """Checkpoint ``df`` into the shared checkpoint folder and return the checkpointed frame.
 
-    A checkpoint of an uncached plan runs the plan a second time to write the
-    files, so the plan is cached while the checkpoint is written.  The result
-    keeps its partitioning and no longer depends on the plan's inputs, so a
-    lost executor recomputes nothing upstream of it.
+    An eager checkpoint computes the plan once while writing the files.  The
+    result keeps its partitioning and no longer depends on the plan's inputs,
+    so a lost executor recomputes nothing upstream of it.
     """
     checkpoint_root(df.sparkSession)
-    df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
-
+    return df.checkpoint(eager=True)
