@@ -26,6 +26,7 @@ from basketry.operators.upsert import REVIEW_TABLE_COLUMNS, latest_lines, upsert
 from basketry.operators.words import token_rows
 from basketry.session import run_folder
 from basketry.sources import review_json as RJ
+from basketry.sources.files import list_names, path_exists
 from basketry.sources import tables
 from basketry.sources.stopwords import load_stopwords
 from basketry.streaming.sinks import batch_writer, latest_rows, read_batches, write_batch
@@ -252,18 +253,54 @@ def start_review_upsert(
     return _start(lines, _upsert_batch(output), checkpoint, "append", available_now)
 
 
-def review_upsert_view(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
+def _compacted_versions(spark: SparkSession, output: str) -> list[int]:
+    folder = os.path.join(output, "table")
+    done = [
+        n for n in list_names(spark, folder)
+        if n.startswith("upto=") and path_exists(spark, os.path.join(folder, n, "_SUCCESS"))
+    ]
+    return sorted(int(n.split("=", 1)[1]) for n in done)
+
+
+def review_upsert_view(spark: SparkSession, tables_dir: str, output: str, through: int | None = None) -> DataFrame:
     """The review table with every change so far merged in (merge on read).
 
-    Winners are reduced again across batches by the same version order, so a
-    line that arrives after a newer version of its review never wins.
+    The base is the latest compacted table (see :func:`compact_review_upsert`),
+    or the review table when none exists; only change batches written after
+    it are merged.  Winners are reduced again across batches by the same
+    version order, so a line that arrives after a newer version of its review
+    never wins.  ``through`` stops at that batch.
     """
-    base = tables.reviews(spark, tables_dir, *REVIEW_TABLE_COLUMNS)
+    versions = _compacted_versions(spark, output)
+    if versions:
+        upto = versions[-1]
+        base = spark.read.parquet(os.path.join(output, "table", f"upto={upto}"))
+    else:
+        upto = -1
+        base = tables.reviews(spark, tables_dir, *REVIEW_TABLE_COLUMNS)
     changes_path = os.path.join(output, "changes")
-    if not os.path.isdir(changes_path) and "://" not in changes_path:
+    if not path_exists(spark, changes_path):
         return base.dropDuplicates(["review_id"])
-    changes = spark.read.parquet(changes_path).drop("batch_id")
-    return upsert_reviews(base, latest_lines(changes))
+    changes = spark.read.parquet(changes_path).where(F.col("batch_id") > upto)
+    if through is not None:
+        changes = changes.where(F.col("batch_id") <= through)
+    return upsert_reviews(base, latest_lines(changes.drop("batch_id")))
+
+
+def compact_review_upsert(spark: SparkSession, tables_dir: str, output: str) -> str:
+    """Write the merged review table as a new version covering every batch so far.
+
+    The version folder is named for the last batch it includes, so later views
+    merge only newer batches; older versions stay until their owner removes them.
+    """
+    changes_path = os.path.join(output, "changes")
+    batches = [int(n.split("=", 1)[1]) for n in list_names(spark, changes_path) if n.startswith("batch_id=")]
+    upto = max(batches, default=-1)
+    target = os.path.join(output, "table", f"upto={upto}")
+    if upto in _compacted_versions(spark, output):
+        return target
+    review_upsert_view(spark, tables_dir, output, through=upto).write.parquet(target)
+    return target
 
 
 def stream_review_upsert(spark, tables_dir, output=None, checkpoint=None, max_files_per_trigger=None) -> DataFrame:

@@ -16,6 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.sources.files import path_exists
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -34,7 +36,7 @@ def batch_writer(table: str):
 
 def read_batches(spark: SparkSession, table: str, schema=None) -> DataFrame:
     """All batches of ``table`` (with the ``batch_id`` column); empty when none was written."""
-    if not os.path.isdir(table) and "://" not in table:
+    if not path_exists(spark, table):
         if schema is None:
             raise FileNotFoundError(table)
         return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(0).cast("int"))

@@ -137,3 +137,14 @@ def test_latest_rows_take_the_highest_batch(spark, tmp_path):
     write_batch(spark.createDataFrame([(2018, 5)], "year int, n_reviews bigint"), table, 1)
     got = {r.year: r.n_reviews for r in latest_rows(read_batches(spark, table), ["year"]).collect()}
     assert got == {2018: 5, 2019: 1}
+
+
+def test_compacted_upsert_equals_merge_on_read(spark, split_source, tmp_path):
+    first, full, waves = split_source
+    out = str(tmp_path / "upsert")
+    J.stream_review_upsert(spark, full, output=out, max_files_per_trigger=1)
+    before = _rows(J.review_upsert_view(spark, full, out))
+    J.compact_review_upsert(spark, full, out)
+    assert J._compacted_versions(spark, out)
+    assert _rows(J.review_upsert_view(spark, full, out)) == before
+    assert before == _rows(ingest_jobs.upsert_review_updates(spark, full))
