@@ -170,3 +170,10 @@ def test_sampled_frequent_itemsets_other_seeds(spark, sf001):
     for seed in (1, 2):
         got = {(tuple(r.itemset), r.support) for r in M.sampled_frequent_itemsets(spark, sf001, t=4, seed=seed).collect()}
         assert got == {(s, float(n)) for s, n in freq.items()}
+
+
+def test_no_baskets_give_no_rows(spark, sf001):
+    assert M.son_apriori(spark, sf001, y=1900).count() == 0
+    assert M.son_pcy(spark, sf001, f=100000).count() == 0
+    assert M.sampled_frequent_itemsets(spark, sf001, y=1900).count() == 0
+    assert {tuple(r) for r in M.chunk_thresholds(spark, sf001, y=1900).collect()} == {(c, 0, 0, 0) for c in range(4)}
