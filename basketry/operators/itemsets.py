@@ -152,6 +152,11 @@ def _extend(occ: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _broadcast_bounded(df: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast ``df`` when its counted ``n_rows`` is within the limit."""
+    return F.broadcast(df) if n_rows <= BROADCAST_ROW_LIMIT else df
+
+
 def mine_frequent(
     items: DataFrame,
     thresholds: DataFrame,
@@ -167,9 +172,14 @@ def mine_frequent(
     th = _persist(thresholds.select("grp", "threshold").where(F.col("threshold") > 0))
     f1 = _persist(frequent_items(items, th))
     levels = [f1.select("grp", F.array("item").alias("itemset"), F.lit(1).cast("int").alias("size"), "support")]
-    if f1.isEmpty() or max_size == 1:
+    n_f1 = f1.count()
+    if n_f1 == 0 or max_size == 1:
         return _union(levels)
-    trimmed = _persist(items.join(f1.select("grp", "item"), ["grp", "item"], "left_semi"))
+    # Semi-joins against a level's frequent itemsets broadcast them behind
+    # their counted size, so the occurrence tables (the largest data here) are
+    # not shuffled for the filter.  The basket joins stay shuffle joins, which
+    # adaptive execution splits when one basket holds a large share of rows.
+    trimmed = _persist(items.join(_broadcast_bounded(f1.select("grp", "item"), n_f1), ["grp", "item"], "left_semi"))
 
     pairs = pairs_of(trimmed)
     if pcy_buckets:
@@ -192,7 +202,7 @@ def mine_frequent(
         levels.append(fk)
         if max_size is not None and k >= max_size:
             break
-        occ = occ.join(fk.select("grp", "itemset"), ["grp", "itemset"], "left_semi")
+        occ = occ.join(_broadcast_bounded(fk.select("grp", "itemset"), n_fk), ["grp", "itemset"], "left_semi")
         if k == 2:
             occ = _persist(occ)
         k += 1
