@@ -53,3 +53,21 @@ def test_read_review_json_files_matches_line_table(spark, sf001, tmp_path):
     want = sorted(tuple(r) for r in ingest_jobs.ingest_review_json(spark, sf001).select(*cols).collect())
     assert got == want
     assert bad.count() == len(table) - len(want)
+
+
+def test_scan_word_list_keeps_words_verbatim(spark, tmp_path):
+    from basketry.sources.stopwords import scan_word_list
+
+    path = tmp_path / "stop.txt"
+    # Made-up list: a capitalised entry, one with a leading space, a repeat.
+    path.write_text("the\nThe\n i\nthe\nand\n", encoding="utf-8")
+    assert sorted(r.word for r in scan_word_list(spark, str(path)).collect()) == [" i", "The", "and", "the"]
+
+
+def test_read_json_records_infers_schema(spark, tmp_path):
+    path = tmp_path / "business.json"
+    # Made-up business records.
+    path.write_text('{"business_id": "b1", "stars": 4.5, "state": "NV"}\n{"business_id": "b2", "state": "AZ"}\n')
+    df = text_files.read_json_records(spark, str(path))
+    assert dict(df.dtypes) == {"business_id": "string", "stars": "double", "state": "string"}
+    assert sorted((r.business_id, r.stars) for r in df.collect()) == [("b1", 4.5), ("b2", None)]
