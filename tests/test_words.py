@@ -61,3 +61,25 @@ def test_top_words_by_stars(spark, sf001, odd):
         want = {(s, *row) for s, c in per.items() for row in brute.ranked(c, 10)}
         got = {tuple(r) for r in word_jobs.top_words_by_stars(spark, folder, i=10).collect()}
         assert got == want
+
+
+def test_tokeniser_on_generated_text(spark):
+    """Generated strings full of the tricky characters, tokenised by Spark and by Python."""
+    import random
+
+    from basketry.functions.text import tokens_of
+
+    alphabet = list("abcXYZ .,!?:;()[]'-_") + [
+        " ", "\t", "\n", "\r", "\x0b", "\x0c", "\x1c", "\x1d", "\x1e", "\x1f", "\x85", "\xa0",
+        " ", " ", " ", " ", " ", " ", " ", "　", "​",
+        "İ", "Σ", "σ", "ς", "ß", "Ǆ", "Ω", "é", "ﬃ", "ẞ",
+    ]
+    rng = random.Random(11)
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 40))) for _ in range(400)]
+    texts += ["ΟΔΟΣ ΣΟΦΟΣ", "İstanbul İİ", "  ", ""]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    got = {r.i: list(r.t) for r in df.select("i", tokens_of("text").alias("t")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == brute.tokens(t), (repr(t), got[i], brute.tokens(t))
+    nulls = spark.createDataFrame([(None,)], "text string").select(tokens_of("text").alias("t")).collect()
+    assert nulls[0].t is None
