@@ -177,3 +177,31 @@ def test_no_baskets_give_no_rows(spark, sf001):
     assert M.son_pcy(spark, sf001, f=100000).count() == 0
     assert M.sampled_frequent_itemsets(spark, sf001, y=1900).count() == 0
     assert {tuple(r) for r in M.chunk_thresholds(spark, sf001, y=1900).collect()} == {(c, 0, 0, 0) for c in range(4)}
+
+
+def test_visit_parsing_on_generated_lines(spark):
+    """Generated CSV lines with odd padding, empty fields and repeated headers."""
+    import random
+
+    from basketry.sources import visits as V
+
+    rng = random.Random(3)
+    pieces = ["2017", "2018", "20x7", "u1", "u2", "b1", "b2", "", " ", "\t", "\r", "\xa0", "year", "user_id"]
+    rows = []
+    for f in range(3):
+        rows.append((f * 1000, f"file{f}.csv", "year,user_id,business_id"))
+        for j in range(1, 150):
+            n = rng.randrange(0, 5)
+            line = rng.choice(["", " ", "\t"]) + ",".join(rng.choice(pieces) for _ in range(n)) + rng.choice(["", "\r", "  "])
+            rows.append((f * 1000 + j, f"file{f}.csv", line))
+    rows.append((5000, "file0.csv", "year,user_id,business_id"))
+    lines = spark.createDataFrame(rows, "line_no bigint, file_name string, line string")
+    first = {}
+    for no, f, _ in rows:
+        first[f] = min(first.get(f, no), no)
+    want = set()
+    for no, f, line in rows:
+        fs = line.strip().split(",")
+        if no != first[f] and len(fs) >= 3:
+            want.add((no, fs[0], fs[1], fs[2]))
+    assert {tuple(r) for r in V.read_visit_csv(lines).collect()} == want
