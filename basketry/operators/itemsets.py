@@ -103,12 +103,14 @@ def pcy_frequent_buckets(items: DataFrame, thresholds: DataFrame, n_buckets: int
     )
 
 
-def next_candidates(frequent: DataFrame, k: int) -> DataFrame:
+def next_candidates(frequent: DataFrame, k: int, n_frequent: int | None = None) -> DataFrame:
     """A-Priori candidates of size ``k`` from frequent (k-1)-itemsets, per group.
 
     Two frequent (k-1)-itemsets that share their first k-2 items join into one
     k-itemset; it is kept when each of its other k-2 subsets of size k-1 is
-    frequent too (an anti-join on the exploded subsets).
+    frequent too (an anti-join on the exploded subsets).  When the caller has
+    counted ``frequent`` and the count is within the broadcast limit, both
+    joins broadcast it instead of shuffling.
     """
     f = frequent.select("grp", "itemset")
     keyed = f.select(
@@ -117,9 +119,10 @@ def next_candidates(frequent: DataFrame, k: int) -> DataFrame:
         F.slice("itemset", 1, k - 2).alias("prefix"),
         F.element_at("itemset", -1).alias("last"),
     )
+    small = n_frequent is not None and n_frequent <= BROADCAST_ROW_LIMIT
     a = keyed.alias("a")
     b = keyed.select("grp", "prefix", F.col("last").alias("b_last")).alias("b")
-    joined = a.join(b, ["grp", "prefix"]).where(F.col("a.last") < F.col("b_last"))
+    joined = a.join(F.broadcast(b) if small else b, ["grp", "prefix"]).where(F.col("a.last") < F.col("b_last"))
     cands = joined.select("grp", F.concat(F.col("a.itemset"), F.array(F.col("b_last"))).alias("itemset"))
     if k <= 2:
         return cands
@@ -128,10 +131,12 @@ def next_candidates(frequent: DataFrame, k: int) -> DataFrame:
         "grp", "itemset",
         F.explode(F.transform(drops, lambda j: F.filter(F.col("itemset"), lambda x, i: i != j))).alias("subset"),
     )
-    missing = subsets.join(
-        f.select("grp", F.col("itemset").alias("subset")), ["grp", "subset"], "left_anti"
-    ).select("grp", "itemset")
-    return cands.join(missing, ["grp", "itemset"], "left_anti")
+    known = f.select("grp", F.col("itemset").alias("subset"))
+    missing = subsets.join(F.broadcast(known) if small else known, ["grp", "subset"], "left_anti").select(
+        "grp", "itemset"
+    )
+    bounded = small and n_frequent * (n_frequent - 1) // 2 <= BROADCAST_ROW_LIMIT
+    return cands.join(F.broadcast(missing) if bounded else missing, ["grp", "itemset"], "left_anti")
 
 
 def _count_level(occ: DataFrame, thresholds: DataFrame, k: int) -> DataFrame:
@@ -206,7 +211,7 @@ def mine_frequent(
         if k == 2:
             occ = _persist(occ)
         k += 1
-        cands = next_candidates(fk, k)
+        cands = next_candidates(fk, k, n_fk)
         # n frequent itemsets make at most n (n - 1) / 2 candidates: a proven bound
         # that spares counting the candidates before broadcasting them.
         bounded = n_fk * (n_fk - 1) // 2 <= BROADCAST_ROW_LIMIT
