@@ -229,11 +229,13 @@ def count_candidates(items: DataFrame, candidates: DataFrame) -> DataFrame:
     ``grp, itemset, size, support``.
     """
     cands = _persist(candidates.select("itemset", F.size("itemset").cast("int").alias("size")).distinct())
-    max_k = cands.agg(F.max("size")).first()[0]
+    # One row per itemset size: the sizes decide every level's broadcast.
+    per_size = {r["size"]: r["n"] for r in cands.groupBy("size").agg(F.count("*").alias("n")).collect()}
+    max_k = max(per_size, default=0)
     if not max_k:
         return _empty_levels(items)
     singles = cands.where(F.col("size") == 1).select(F.col("itemset")[0].alias("item"))
-    trimmed = _persist(items.join(broadcast_if_small(singles), "item", "left_semi"))
+    trimmed = _persist(items.join(_broadcast_bounded(singles, per_size.get(1, 0)), "item", "left_semi"))
     occ = trimmed.select("grp", "basket_id", F.array("item").alias("itemset"), F.col("item").alias("last"))
     levels = []
     k = 1
@@ -246,7 +248,7 @@ def count_candidates(items: DataFrame, candidates: DataFrame) -> DataFrame:
         k += 1
         if k > max_k:
             break
-        ck = broadcast_if_small(cands.where(F.col("size") == k).select("itemset"))
+        ck = _broadcast_bounded(cands.where(F.col("size") == k).select("itemset"), per_size.get(k, 0))
         occ = _extend(occ, trimmed).join(ck, "itemset", "left_semi")
     return _union(levels)
 
