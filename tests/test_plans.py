@@ -7,6 +7,7 @@ from __future__ import annotations
 import re
 
 from basketry.plans import category_jobs, review_jobs, state_jobs, word_jobs
+from basketry.sources import tables
 
 
 def _plan(df) -> str:
@@ -24,7 +25,12 @@ def test_word_counts_pushes_the_year_and_reads_two_columns(spark, sf001):
 
 
 def test_state_extract_pushes_the_state(spark, sf001):
-    plan = _plan(state_jobs._pairs(spark, sf001, "NV"))
+    pairs = state_jobs.state_pairs(
+        tables.reviews(spark, sf001, "user_id", "business_id"),
+        tables.businesses(spark, sf001, "business_id", "state"),
+        "NV",
+    )
+    plan = _plan(pairs)
     assert "EqualTo(state,NV)" in plan
     assert "struct<user_id:string,business_id:string>" in _read_schemas(plan)
 
