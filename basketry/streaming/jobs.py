@@ -38,10 +38,21 @@ def _folders(spark: SparkSession, name: str, output: str | None, checkpoint: str
     return base, checkpoint or os.path.join(base, "_checkpoint")
 
 
-def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
+# Trigger interval of a continuously running query (``available_now=False``).
+TRIGGER_INTERVAL = "10 seconds"
+
+
+def _trigger(writer, available_now: bool, interval: str | None):
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=interval or TRIGGER_INTERVAL)
+
+
+def _start(
+    df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool, interval: str | None = None
+) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _trigger(writer, available_now, interval).start()
 
 
 def _run(query: StreamingQuery) -> None:
@@ -52,13 +63,13 @@ def _run(query: StreamingQuery) -> None:
 
 
 def start_reviews_per_year(
-    spark, tables_dir, output, checkpoint, max_files_per_trigger=None, available_now=True
+    spark, tables_dir, output, checkpoint, max_files_per_trigger=None, available_now=True, interval=None
 ) -> StreamingQuery:
     rv = stream_table(spark, tables_dir, "review_rows", max_files_per_trigger)
     counts = rv.where(F.col("date").isNotNull()).groupBy(year_of("date").alias("year")).agg(
         F.count("*").alias("n_reviews")
     )
-    return _start(counts, batch_writer(os.path.join(output, "counts")), checkpoint, "update", available_now)
+    return _start(counts, batch_writer(os.path.join(output, "counts")), checkpoint, "update", available_now, interval)
 
 
 def reviews_per_year_view(spark: SparkSession, output: str) -> DataFrame:
@@ -73,13 +84,13 @@ def stream_reviews_per_year(spark, tables_dir, output=None, checkpoint=None, max
 
 
 def start_word_counts(
-    spark, tables_dir, output, checkpoint, y=2018, max_files_per_trigger=None, available_now=True
+    spark, tables_dir, output, checkpoint, y=2018, max_files_per_trigger=None, available_now=True, interval=None
 ) -> StreamingQuery:
     rv = stream_table(spark, tables_dir, "review_rows", max_files_per_trigger)
     stop = load_stopwords(tables.stopword_lines(spark, tables_dir))
     of_year = rv.where(year_prefix_matches("date", y)).select("text")
     counts = token_rows(of_year, stop).groupBy("word").agg(F.count("*").alias("n"))
-    return _start(counts, batch_writer(os.path.join(output, "counts")), checkpoint, "update", available_now)
+    return _start(counts, batch_writer(os.path.join(output, "counts")), checkpoint, "update", available_now, interval)
 
 
 def word_counts_view(spark: SparkSession, output: str) -> DataFrame:
@@ -94,7 +105,7 @@ def stream_word_counts(spark, tables_dir, y=2018, output=None, checkpoint=None,
 
 
 def start_category_avg_stars(
-    spark, tables_dir, output, checkpoint, max_files_per_trigger=None, available_now=True
+    spark, tables_dir, output, checkpoint, max_files_per_trigger=None, available_now=True, interval=None
 ) -> StreamingQuery:
     rv = stream_table(spark, tables_dir, "review_rows", max_files_per_trigger).select("business_id", "stars")
     biz = tables.businesses(spark, tables_dir, "business_id", "categories").where(F.col("categories").isNotNull())
@@ -103,7 +114,7 @@ def start_category_avg_stars(
     agg = pairs.groupBy("category").agg(
         F.count("stars").alias("n_reviews"), F.sum("stars").cast("double").alias("sum_stars")
     )
-    return _start(agg, batch_writer(os.path.join(output, "sums")), checkpoint, "update", available_now)
+    return _start(agg, batch_writer(os.path.join(output, "sums")), checkpoint, "update", available_now, interval)
 
 
 def category_avg_stars_view(spark: SparkSession, output: str) -> DataFrame:
@@ -124,11 +135,11 @@ def stream_category_avg_stars(spark, tables_dir, output=None, checkpoint=None, m
 
 
 def start_active_users(
-    spark, tables_dir, output, checkpoint, max_files_per_trigger=None, available_now=True
+    spark, tables_dir, output, checkpoint, max_files_per_trigger=None, available_now=True, interval=None
 ) -> StreamingQuery:
     rv = stream_table(spark, tables_dir, "review_rows", max_files_per_trigger)
     counts = rv.groupBy("user_id").agg(F.count("*").alias("n_reviews"))
-    return _start(counts, batch_writer(os.path.join(output, "counts")), checkpoint, "update", available_now)
+    return _start(counts, batch_writer(os.path.join(output, "counts")), checkpoint, "update", available_now, interval)
 
 
 def active_users_view(spark: SparkSession, output: str, m: int = 10) -> DataFrame:
@@ -144,7 +155,7 @@ def stream_active_users(spark, tables_dir, m=10, output=None, checkpoint=None, m
 
 
 def start_windowed_review_counts(
-    spark, tables_dir, output, checkpoint, lateness="1 day", max_files_per_trigger=None, available_now=True
+    spark, tables_dir, output, checkpoint, lateness="1 day", max_files_per_trigger=None, available_now=True, interval=None
 ) -> StreamingQuery:
     """Daily counts by ``loaded_at``; rows older than the watermark (max seen minus
     ``lateness``) are dropped, and the state of closed days is released."""
@@ -156,7 +167,7 @@ def start_windowed_review_counts(
         F.col("w.end").cast("timestamp_ntz").alias("day_end"),
         "n_reviews",
     )
-    return _start(flat, batch_writer(os.path.join(output, "counts")), checkpoint, "update", available_now)
+    return _start(flat, batch_writer(os.path.join(output, "counts")), checkpoint, "update", available_now, interval)
 
 
 def windowed_review_counts_view(spark: SparkSession, output: str) -> DataFrame:
@@ -179,7 +190,7 @@ def stream_windowed_review_counts(
 
 
 def start_state_pairs(
-    spark, tables_dir, output, checkpoint, state="NV", max_files_per_trigger=None, available_now=True
+    spark, tables_dir, output, checkpoint, state="NV", max_files_per_trigger=None, available_now=True, interval=None
 ) -> StreamingQuery:
     """Headed CSV part files appended to ``<output>/pairs``; the file sink's
     metadata log makes each batch's files visible exactly once."""
@@ -193,8 +204,7 @@ def start_state_pairs(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _trigger(writer, available_now, interval).start()
 
 
 def state_pairs_view(spark: SparkSession, output: str) -> DataFrame:
@@ -220,10 +230,10 @@ def _ingest_batch(output: str):
 
 
 def start_review_ingest(
-    spark, tables_dir, output, checkpoint, max_files_per_trigger=None, available_now=True
+    spark, tables_dir, output, checkpoint, max_files_per_trigger=None, available_now=True, interval=None
 ) -> StreamingQuery:
     lines = stream_table(spark, tables_dir, "review_json_lines", max_files_per_trigger)
-    return _start(lines, _ingest_batch(output), checkpoint, "append", available_now)
+    return _start(lines, _ingest_batch(output), checkpoint, "append", available_now, interval)
 
 
 def review_ingest_view(spark: SparkSession, output: str, part: str = "reviews") -> DataFrame:
@@ -246,11 +256,11 @@ def _upsert_batch(output: str):
 
 
 def start_review_upsert(
-    spark, tables_dir, output, checkpoint, max_files_per_trigger=None, available_now=True
+    spark, tables_dir, output, checkpoint, max_files_per_trigger=None, available_now=True, interval=None
 ) -> StreamingQuery:
     """Each batch's winning change per review is appended to ``<output>/changes``."""
     lines = stream_table(spark, tables_dir, "review_json_lines", max_files_per_trigger)
-    return _start(lines, _upsert_batch(output), checkpoint, "append", available_now)
+    return _start(lines, _upsert_batch(output), checkpoint, "append", available_now, interval)
 
 
 def _compacted_versions(spark: SparkSession, output: str) -> list[int]:

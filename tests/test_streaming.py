@@ -148,3 +148,17 @@ def test_compacted_upsert_equals_merge_on_read(spark, split_source, tmp_path):
     assert J._compacted_versions(spark, out)
     assert _rows(J.review_upsert_view(spark, full, out)) == before
     assert before == _rows(ingest_jobs.upsert_review_updates(spark, full))
+
+
+def test_continuous_run_stops_and_resumes(spark, sf001, tmp_path):
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    q = J.start_active_users(spark, sf001, out, ck, available_now=False, interval="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    first = _rows(J.active_users_view(spark, out))
+    J.start_active_users(spark, sf001, out, ck).awaitTermination()
+    assert _rows(J.active_users_view(spark, out)) == first
+    (row,) = review_jobs.active_user_count(spark, sf001).collect()
+    assert len(first) == row.n_users
