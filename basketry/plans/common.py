@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.session import reliable_checkpoint, run_folder
 
 
 def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
-    if output:
-        if "://" not in output:
-            os.makedirs(output, exist_ok=True)
-        return output
-    return run_folder(spark, name)
+    return output or run_folder(spark, name)
 
 
 def materialise(df: DataFrame) -> DataFrame:

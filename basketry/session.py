@@ -92,12 +92,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder below the checkpoint root for one job run."""
+    """A new, unique path below the checkpoint root for one job run; the first write creates it."""
     root = checkpoint_root(spark)
-    path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, but in compressed columns, so later
+    steps read only the columns they use and survive the loss of an executor.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
