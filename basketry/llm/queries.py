@@ -7,11 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, exact_dedup, language, ppm, quality, secret_scan, simhash
+from basketry.llm import bpe, exact_dedup, language, mixing, ppm, quality, secret_scan, sharding, simhash
 from basketry.llm.words import split_bucket
 from basketry.session import stored
 from basketry.sources.tables import read_table
 
+#: Domain of a labelled document, and the parts of all tokens that the mix aims at.
+DOMAIN = "case when toxic = 1 then 'toxic' when quality = 0 then 'poor' when quality = 1 then 'good' end"
+MIX = {"good": 0.95, "poor": 0.04, "toxic": 0.01}
+
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of the quality filter for every document."""
@@ -73,3 +77,19 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word and byte model scores of every document; a seventh of them is held out of training."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     return ppm.scored(docs, split_bucket(F.col("doc_id"), 7) != 2).withColumnRenamed("id", "doc_id")
+
+
+def equal_shards(spark: SparkSession, tables_dir: str, n_old: int = 16, n_new: int = 24) -> DataFrame:
+    """Spread documents, now sharded by source, over shards of equal size, moving the fewest bytes."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text", "source"])
+    old = F.crc32(F.coalesce("source", F.lit("")).cast("binary")) % n_old
+    return sharding.resharded(docs, old, n_old, n_new).select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "old_shard",
+    )
+
+
+def mixture_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Domain posteriors of every document and how often it enters the target mix."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return mixing.mixed(docs, read_table(spark, tables_dir, "labels"), F.expr(DOMAIN), MIX).drop("text")
