@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.words import words
 from basketry.session import stored
 
 #: Most labelled documents that the classifier is fitted on.
@@ -17,15 +18,15 @@ LABELLED = 20_000
 #: Characters of a word's start and end that are its features.
 START, END = 4, 3
 #: A feature must occur in so many labelled texts, and in this share of those of some domain.
-LEAST, LEAST_SHARE = 5, 0.01
+LEAST, LEAST_SHARE = 5, 0.03
 #: A feature counts if its odds between two domains differ by this factor.
 DECISIVE = 8.0
 STEPS, CLOSE = 40, 1e-6
 
 
 def features(text: str | None) -> set[str]:
-    words = set((text or "").lower().split())
-    return {w[:START] for w in words} | {"$" + w[-END:] for w in words}
+    seen = set((text or "").lower().split())
+    return {w[:START] for w in seen} | {"$" + w[-END:] for w in seen}
 
 
 def fit_domains(docs: DataFrame, labels: DataFrame, domain: Column, id_col: str = "doc_id", text_col: str = "text") -> pd.DataFrame:
@@ -61,8 +62,8 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domain: Column, id_col: str
     return logs
 
 
-def with_posteriors(docs: DataFrame, weights: pd.DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``n_tokens`` and ``posterior``, the probability of each domain in the order of the columns of ``weights``."""
+def posteriors(docs: DataFrame, weights: pd.DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``_row`` with the columns of ``docs``, its ``id``, ``n_tokens`` and ``posterior``, the probability of each domain in the order of the columns of ``weights``."""
     table, names = {k: v.to_numpy() for k, v in weights.iterrows()}, list(weights.columns)
 
     @F.pandas_udf("n_tokens long, posterior array<double>")
@@ -74,13 +75,14 @@ def with_posteriors(docs: DataFrame, weights: pd.DataFrame, text_col: str = "tex
             rows.append((len((text or "").split()), share / share.sum()))
         return pd.DataFrame(rows, columns=["n_tokens", "posterior"])
 
-    return docs.withColumn("_judged", judge(text_col)).select("*", "_judged.*").drop("_judged")
+    rows = docs.select(F.struct("*").alias("_row"), F.col(id_col).alias("id"), judge(text_col).alias("_judged"))
+    return rows.select("_row", "id", "_judged.*")
 
 
 def fit_rates(judged: DataFrame, targets: list[float]) -> Column:
     """The nonnegative rate of each row at which expected domain totals match ``targets``.
 
-    ``judged`` is stored output of `with_posteriors`.  Projected gradient
+    ``judged`` is stored output of `posteriors`.  Projected gradient
     descent on the squared misses, from rate 1: each step sums the totals and
     their curvature over all rows in one pass, and only these few numbers
     reach the driver.  The rate stays an expression of the row's posterior, so
@@ -102,8 +104,8 @@ def fit_rates(judged: DataFrame, targets: list[float]) -> Column:
     return rate
 
 
-def mixed(docs: DataFrame, labels: DataFrame, domain: Column, shares: dict[str, float], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with ``n_tokens, posterior, rate, copies``.
+def mixed(docs: DataFrame, labels: DataFrame, domain: Column, shares: dict[str, float], id_col: str = "doc_id", text_col: str = "text", out: str = "mix") -> DataFrame:
+    """``docs`` with one more column ``out``: ``n_tokens, posterior, rate, copies``.
 
     ``shares`` gives each domain's part of the present number of tokens; a
     domain it leaves out keeps its total.  ``copies`` rounds the rate up or
@@ -112,10 +114,13 @@ def mixed(docs: DataFrame, labels: DataFrame, domain: Column, shares: dict[str,
     """
     weights = fit_domains(docs, labels, domain, id_col, text_col)
     if weights.empty:
-        none = {"n_tokens": F.lit(0).cast("long"), "posterior": F.array().cast("array<double>"), "rate": F.lit(1.0), "copies": F.lit(1)}
-        return docs.withColumns(none)
-    judged = stored(with_posteriors(docs, weights, text_col), "mixing")
+        tokens = F.size(words(F.coalesce(F.col(text_col), F.lit("")))).cast("long")
+        none = F.array().cast("array<double>")
+        return docs.withColumn(out, F.struct(tokens.alias("n_tokens"), none.alias("posterior"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies")))
+    judged = stored(posteriors(docs, weights, id_col, text_col), "mixing")
     now = judged.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), *[F.coalesce(F.sum(F.col("n_tokens") * F.get("posterior", F.lit(d))), F.lit(0.0)) for d in range(len(weights.columns))]).first()
     targets = [shares[d] * now[0] if d in shares else now[k + 1] for k, d in enumerate(weights.columns)]
-    chance = F.pmod(F.xxhash64(F.lit("copies"), id_col), F.lit(1 << 20)) / F.lit(1 << 20)
-    return judged.withColumn("rate", fit_rates(judged, targets)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    chance = F.pmod(F.xxhash64(F.lit("copies"), "id"), F.lit(1 << 20)) / F.lit(1 << 20)
+    rated = judged.withColumn("rate", fit_rates(judged, targets)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    columns = [F.col("_row").getField(c).alias(c) for c in docs.columns if c != out]
+    return rated.select(*columns, F.struct("n_tokens", "posterior", "rate", "copies").alias(out))

@@ -31,14 +31,16 @@ def _windows(hashes: Column) -> Column:
     return F.transform(places, lambda i: F.xxhash64(F.get(hashes, i), F.get(hashes, i + 1), F.get(hashes, i + 2)))
 
 
-def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` to ``docs``.
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+def _with_measures(docs: DataFrame, text: Column) -> DataFrame:
+    """Add the ``MEASURES`` of ``text`` to ``docs``.
 
     ``n_repeat_words`` counts the words inside three-word windows that the
     text has twice or more.  Only texts that repeat a window are sorted by
     window hash: equal ones then stand side by side.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     step = docs.withColumns({"_words": F.transform(words(text), lambda w: F.xxhash64(w)), "_lines": lines})
     step = step.withColumn("_windows", _windows(F.col("_words")))
@@ -101,26 +103,30 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     )
     share = lambda x: x["raw"] / F.col("n")
     ratio = lambda x: F.when(
-        x["raw"] > 0, F.log((x["good"] + PRIOR * share(x)) / (F.col("n_good") + PRIOR) / share(x))
+        (x["raw"] > 0) & (F.col("n_good") > 0), F.log((x["good"] + PRIOR * share(x)) / (F.col("n_good") + PRIOR) / share(x))
     ).otherwise(F.lit(0.0))
     return table.select(F.transform("t", ratio).alias("ratios"))
 
 
-def judged(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the measures, ``base_failed``, ``score`` (mean log ratio) and ``kept``.
+def judged(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", out: str = "verdict") -> DataFrame:
+    """``docs`` with one more column ``out``: the measures, ``base_failed``, ``score`` (mean log ratio) and ``kept``.
 
     Rows keep their place: the fitted model, ``BUCKETS`` numbers, travels to
-    them inside the plan.  A null or
-    empty text has no words, fails the heuristics and scores 0.  Repeated rows
-    get equal verdicts.  Without trusted documents every score is 0.
+    them inside the plan.  A null or empty text has no words, fails the
+    heuristics and scores 0.  Repeated rows get equal verdicts.  Without
+    trusted documents the test passes every text.
     """
     fitted = bucket_ratios(docs, trusted, id_col, text_col).select(F.array_join(F.col("ratios").cast("array<string>"), ",")).first()[0]
     ratios = F.split(F.lit(fitted), ",").cast("array<double>")
-    tokens = words(F.coalesce(F.col(text_col), F.lit("")))
-    total = F.aggregate(_buckets(tokens), F.lit(0.0), lambda a, b: a + F.get(ratios, b))
-    return (
-        text_measures(docs, text_col)
+    rows = docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    total = F.aggregate(_buckets(words(F.col("_text"))), F.lit(0.0), lambda a, b: a + F.get(ratios, b))
+    rows = (
+        _with_measures(rows, F.col("_text"))
         .withColumn("score", F.coalesce(F.try_divide(total, F.col("n_words")), F.lit(0.0)))
         .withColumn("base_failed", heuristic_failed())
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= THRESHOLD))
     )
+    # A generated column: filters on it are not pushed into the measures, which would repeat their work.
+    one = F.explode(F.array(F.struct(*MEASURES, "score", "base_failed", "kept"))).alias("_verdict")
+    kept_columns = [F.col("_row").getField(c).alias(c) for c in docs.columns if c != out]
+    return rows.select("_row", one).select(*kept_columns, F.col("_verdict").alias(out))

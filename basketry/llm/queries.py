@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, exact_dedup, language, mixing, ppm, quality, secret_scan, sharding, simhash
+from basketry.llm import bpe, exact_dedup, language, mixing, ppm, quality, repeats, secret_scan, sharding, simhash
 from basketry.llm.words import split_bucket
 from basketry.session import stored
 from basketry.sources.tables import read_table
@@ -21,9 +21,7 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of the quality filter for every document."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
     trusted = quality.trusted_sample(read_table(spark, tables_dir, "labels"), F.col("quality") == 1)
-    return quality.judged(docs, trusted).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"
-    )
+    return quality.judged(docs, trusted).select("doc_id", "verdict.*")
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,4 +90,10 @@ def equal_shards(spark: SparkSession, tables_dir: str, n_old: int = 16, n_new: i
 def mixture_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Domain posteriors of every document and how often it enters the target mix."""
     docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
-    return mixing.mixed(docs, read_table(spark, tables_dir, "labels"), F.expr(DOMAIN), MIX).drop("text")
+    return mixing.mixed(docs, read_table(spark, tables_dir, "labels"), F.expr(DOMAIN), MIX).select("doc_id", "mix.*")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats 200 bytes that stand elsewhere too, and a digest of what is left."""
+    found = repeats.without_repeats(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256")

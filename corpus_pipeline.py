@@ -25,7 +25,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the heuristics and resemble those labelled good."""
     trusted = quality.trusted_sample(read_table(spark, tables_dir, "labels"), F.col("quality") == 1)
-    return quality.judged(docs, trusted).where("kept").select(docs.columns)
+    return quality.judged(docs, trusted, out="_verdict").where("_verdict.kept").select(docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,8 +41,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def domain_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mix without toxic tokens: clean documents have a rate near 1 and stay, toxic ones near 0 and go."""
-    mix = mixing.mixed(docs, read_table(spark, tables_dir, "labels"), F.expr(TOXIC), {"toxic": 0.0})
-    return mix.where("rate >= 0.5").select(docs.columns)
+    mix = mixing.mixed(docs, read_table(spark, tables_dir, "labels"), F.expr(TOXIC), {"toxic": 0.0}, out="_mix")
+    return mix.where("_mix.rate >= 0.5").select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
