@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.rolling import Rolling
+from basketry.llm.words import small_batches
 
 #: How byte-level BPE splits a text before merging, and the token that a text may spell out.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,7 +30,7 @@ END_OF_TEXT = "<|endoftext|>"
 #: Bytes hashed at a possible cut, and mean bytes between cuts.
 REACH, SPACING = 16, 2048
 #: Least and most characters of kept parts, and how many characters a worker keeps.
-SHORTEST, KEPT = 128, 16_000_000
+SHORTEST, KEPT = 128, 4_000_000
 #: No token spans a single space between two other characters and what stands before it.
 SAFE = re.compile(r"(?<=[^\s]) (?=[^\s])")
 
@@ -102,6 +103,8 @@ def encoded(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: st
     can read.  The tokens are those of the tokenizers library for the same
     vocabulary; the rank-based encoder is several times faster.
     """
+    small_batches(docs)
+
     @F.pandas_udf("array<int>")
     def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = encoder(tokenizer)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.rolling import Rolling
+from basketry.llm.words import small_batches
 from basketry.session import stored
 
 ORDER = 4
@@ -178,6 +179,7 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
     Words that are common in the corpus are summed while the text is read;
     only the others, once per document, are joined with their counts.
     """
+    small_batches(docs)
     sc = docs.sparkSession.sparkContext
     counts = stored(corpus_counts(docs.where(training), text_col), "corpus-counts")
     words = counts.where("kind = 0").select("key", "n")

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.rolling import Rolling
+from basketry.llm.words import small_batches
 from basketry.session import stored
 
 WINDOW, ANCHOR = 200, 64
@@ -77,6 +78,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Text is moved once, and once more only for documents with windows of the
     third pass.  A passage in very many documents is summed before it moves.
     """
+    small_batches(docs)
+
     @F.pandas_udf("a array<int>, n array<int>, h array<long>, whole array<long>")
     def find(texts: pd.Series) -> pd.DataFrame:
         none = (np.zeros(0, np.int64),) * 4

@@ -13,7 +13,7 @@ _INVERSE = pow(_STEP, -1, 1 << 64)
 _BYTE = np.array([(i + 1) * 0x2545F4914F6CDD1D % (1 << 64) ^ (i + 7) * 0xC2B2AE3D27D4EB4F % (1 << 64) for i in range(256)], np.uint64)
 
 
-_KEPT = 1 << 20
+_KEPT = 1 << 18
 
 
 @cache

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
@@ -17,6 +17,11 @@ def without_white(text: Column) -> Column:
     return F.translate(text, WHITE, "")
 
 
+def small_batches(docs: DataFrame, rows: int = 1000) -> None:
+    """Send whole texts to Python workers in batches of at most ``rows``, from now on in this session."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def split_bucket(doc_id: Column, n: int) -> Column:
     """A document's fixed part out of ``n``, from its id as text: 0 to n-1."""
     return F.crc32(doc_id.cast("string").cast("binary")) % n
