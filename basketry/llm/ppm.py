@@ -23,7 +23,7 @@ from basketry.session import stored
 
 ORDER = 4
 #: Most five-byte strings kept in the trie, the most frequent first; the escape shares cover the rest.
-NODES = 1 << 21
+NODES = 1 << 19
 #: Words that every worker holds with their counts; the others are joined.
 COMMON = 1 << 17
 _BLOCK = 1 << 22
@@ -184,9 +184,12 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
     counts = stored(corpus_counts(docs.where(training), text_col), "corpus-counts")
     words = counts.where("kind = 0").select("key", "n")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.orderBy(F.desc("n"), "key").limit(COMMON).toPandas().sort_values("key")
-    grams = counts.where("kind = 1").orderBy(F.desc("n"), "key").limit(NODES).select("key", "n").toPandas()
-    model = sc.broadcast((common["key"].to_numpy(), common["n"].to_numpy(), build_trie(grams["key"].to_numpy(np.int64).view(np.uint64), grams["n"].to_numpy())))
+    most = lambda df, n: [c.to_numpy() for c in df.orderBy(F.desc("n"), "key").limit(n).select("key", "n").toArrow().columns]
+    key, n = most(words, COMMON)
+    order = np.argsort(key)
+    grams, times = most(counts.where("kind = 1"), NODES)
+    model = sc.broadcast((key[order], n[order], build_trie(grams.view(np.uint64), times)))
+    del grams, times
 
     @F.pandas_udf("n_tokens long, known long, gain double, score double, rare array<long>, times array<long>")
     def read(texts: pd.Series) -> pd.DataFrame:
