@@ -64,4 +64,4 @@ def business_partition_skew(reviews: DataFrame, n: int = 20) -> DataFrame:
     )
     full = _with_empty_partitions(counts, n)
     total = F.sum("n_rows").over(Window.partitionBy(F.lit(0)))
-    return full.withColumn("share", F.col("n_rows") / total)
+    return full.withColumn("share", F.try_divide("n_rows", total))

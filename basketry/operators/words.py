@@ -30,29 +30,16 @@ def token_rows(reviews: DataFrame, stopwords: DataFrame, keep: list[str] | None
 
 
 def review_tokens(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Kept tokens of every review with their 1-based place among the kept tokens.
+    """One row per kept token of each review with its place, from 1, among the kept ones.
 
-    Stop words are removed inside the array (``array_except`` would also
-    de-duplicate, so a set test is used instead): the stop list is gathered
-    once to the driver after its size check and inlined as a literal set, then
-    ``filter`` and ``posexplode`` run per row.
+    Stop words leave by an anti-join on the token; the window then numbers
+    what is left of each review.
     """
     one = reviews.select("review_id", "text").dropDuplicates(["review_id"])
-    stop = stopwords.select("word").distinct()
-    n_stop = stop.limit(100_001).count()
-    if n_stop <= 100_000:
-        words = [r.word for r in stop.collect()]
-        # ``isin`` over literals becomes a hash-set test (InSet) in the optimizer,
-        # so each token costs one lookup whatever the list's length.
-        kept = F.filter(tokens_of("text"), lambda t: ~t.isin(*words)) if words else tokens_of("text")
-        return one.select(
-            "review_id", F.posexplode(kept).alias("pos", "token")
-        ).select("review_id", (F.col("pos") + 1).cast("int").alias("position"), "token")
-    # A very long stop list: join on the token, then renumber per review.
     occ = one.select("review_id", F.posexplode(tokens_of("text")).alias("pos", "token"))
-    kept_rows = occ.join(stop.withColumnRenamed("word", "token"), "token", "left_anti")
+    kept = occ.join(stopwords.select(F.col("word").alias("token")).distinct(), "token", "left_anti")
     w = Window.partitionBy("review_id").orderBy("pos")
-    return kept_rows.select("review_id", F.row_number().over(w).cast("int").alias("position"), "token")
+    return kept.select("review_id", F.row_number().over(w).cast("int").alias("position"), "token")
 
 
 def word_counts(reviews: DataFrame, stopwords: DataFrame, y: int = 2018) -> DataFrame:

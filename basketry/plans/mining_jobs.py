@@ -124,7 +124,7 @@ def pair_counts(spark: SparkSession, tables_dir: str, y: int = 2017) -> DataFram
 def frequent_itemsets_per_year(spark: SparkSession, tables_dir: str, t: int = 10) -> DataFrame:
     """Case-1 frequent itemsets of every year at once: the year is the mining group."""
     visits = V.visits_of_year(tables.visit_lines(spark, tables_dir), None).where(
-        F.col("year").rlike("^[0-9]{4}$")
+        F.col("year").rlike(r"^[0-9]{4}\z")
     )
     items = B.basket_items(visits, "user_id", "business_id", group="year")
     found = I.mine_frequent(items, I.thresholds_table(items, t))

@@ -65,7 +65,7 @@ def _reason(fields: Column, text: Column) -> Column:
         F.when(text == "", F.lit("blank"))
         .when(text == HEADER, F.lit("header"))
         .when(F.size(fields) != 3, F.lit("fields"))
-        .when(~fields[0].rlike("^[0-9]{4}$"), F.lit("year"))
+        .when(~fields[0].rlike(r"^[0-9]{4}\z"), F.lit("year"))
         .when((fields[1] == "") | (fields[2] == ""), F.lit("empty_id"))
     )
 
