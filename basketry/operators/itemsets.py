@@ -20,11 +20,11 @@ Itemsets are sorted ``array<string>``; strings compare by code point.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.hashing import hash_bucket
-from basketry.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
+from basketry.operators.joins import broadcast_within, table_size
 from basketry.session import reliable_checkpoint
 
 
@@ -67,13 +67,26 @@ def _whole() -> Window:
     return Window.partitionBy(F.lit(0))
 
 
+def _reaching(rows: DataFrame, key: str, thresholds: DataFrame, part: Column | None = None) -> DataFrame:
+    """``grp, key, support``: the keys counted in at least their group's threshold of ``rows``.
+
+    With ``part``, an expression that splits a group's baskets, ``thresholds``
+    names parts instead of groups: a key stays if any part reaches its own
+    threshold, and ``support`` is the sum over all parts.
+    """
+    th = F.broadcast(thresholds.select(F.col("grp").alias("_part"), "threshold"))
+    reached = F.col("support") >= F.col("threshold")
+    if part is None:
+        counts = rows.groupBy("grp", key).agg(F.count("*").alias("support"))
+        return counts.join(th, F.col("grp") == F.col("_part")).where(reached).select("grp", key, "support")
+    counts = rows.groupBy("grp", key, part.alias("_part")).agg(F.count("*").alias("support"))
+    sums = counts.join(th, "_part").groupBy("grp", key).agg(F.sum("support").alias("support"), F.max(reached).alias("_reached"))
+    return sums.where("_reached").select("grp", key, "support")
+
+
 def frequent_items(items: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Single items held by at least their group's threshold of baskets."""
-    th = F.broadcast(thresholds.select("grp", "threshold"))
-    counts = items.groupBy("grp", "item").agg(F.count("*").alias("support"))
-    return counts.join(th, "grp").where(F.col("support") >= F.col("threshold")).select(
-        "grp", "item", "support"
-    )
+    return _reaching(items, "item", thresholds)
 
 
 def pairs_of(items: DataFrame) -> DataFrame:
@@ -103,14 +116,14 @@ def pcy_frequent_buckets(items: DataFrame, thresholds: DataFrame, n_buckets: int
     )
 
 
-def next_candidates(frequent: DataFrame, k: int, n_frequent: int | None = None) -> DataFrame:
+def next_candidates(frequent: DataFrame, k: int, size: tuple[int, int] | None = None) -> DataFrame:
     """A-Priori candidates of size ``k`` from frequent (k-1)-itemsets, per group.
 
     Two frequent (k-1)-itemsets that share their first k-2 items join into one
     k-itemset; it is kept when each of its other k-2 subsets of size k-1 is
     frequent too (an anti-join on the exploded subsets).  When the caller has
-    counted ``frequent`` and the count is within the broadcast limit, both
-    joins broadcast it instead of shuffling.
+    measured ``frequent`` (`table_size`) and it is within the broadcast bound,
+    both joins broadcast it instead of shuffling.
     """
     f = frequent.select("grp", "itemset")
     keyed = f.select(
@@ -119,10 +132,10 @@ def next_candidates(frequent: DataFrame, k: int, n_frequent: int | None = None)
         F.slice("itemset", 1, k - 2).alias("prefix"),
         F.element_at("itemset", -1).alias("last"),
     )
-    small = n_frequent is not None and n_frequent <= BROADCAST_ROW_LIMIT
+    near = (lambda df: broadcast_within(df, *size)) if size else (lambda df: df)
     a = keyed.alias("a")
     b = keyed.select("grp", "prefix", F.col("last").alias("b_last")).alias("b")
-    joined = a.join(F.broadcast(b) if small else b, ["grp", "prefix"]).where(F.col("a.last") < F.col("b_last"))
+    joined = a.join(near(b), ["grp", "prefix"]).where(F.col("a.last") < F.col("b_last"))
     cands = joined.select("grp", F.concat(F.col("a.itemset"), F.array(F.col("b_last"))).alias("itemset"))
     if k <= 2:
         return cands
@@ -132,19 +145,17 @@ def next_candidates(frequent: DataFrame, k: int, n_frequent: int | None = None)
         F.explode(F.transform(drops, lambda j: F.filter(F.col("itemset"), lambda x, i: i != j))).alias("subset"),
     )
     known = f.select("grp", F.col("itemset").alias("subset"))
-    missing = subsets.join(F.broadcast(known) if small else known, ["grp", "subset"], "left_anti").select(
+    missing = subsets.join(near(known), ["grp", "subset"], "left_anti").select(
         "grp", "itemset"
     )
-    bounded = small and n_frequent * (n_frequent - 1) // 2 <= BROADCAST_ROW_LIMIT
-    return cands.join(F.broadcast(missing) if bounded else missing, ["grp", "itemset"], "left_anti")
+    if size:
+        missing = broadcast_within(missing, *_candidates_size(*size))
+    return cands.join(missing, ["grp", "itemset"], "left_anti")
 
 
-def _count_level(occ: DataFrame, thresholds: DataFrame, k: int) -> DataFrame:
-    th = F.broadcast(thresholds.select("grp", "threshold"))
-    counts = occ.groupBy("grp", "itemset").agg(F.count("*").alias("support"))
-    return counts.join(th, "grp").where(F.col("support") >= F.col("threshold")).select(
-        "grp", "itemset", F.lit(k).cast("int").alias("size"), "support"
-    )
+def _candidates_size(n_frequent: int, longest: int) -> tuple[int, int]:
+    """Bound on the candidates that ``n_frequent`` itemsets make: each joins two of them."""
+    return n_frequent * (n_frequent - 1) // 2, 2 * longest
 
 
 def _extend(occ: DataFrame, items: DataFrame) -> DataFrame:
@@ -157,65 +168,62 @@ def _extend(occ: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _broadcast_bounded(df: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast ``df`` when its counted ``n_rows`` is within the limit."""
-    return F.broadcast(df) if n_rows <= BROADCAST_ROW_LIMIT else df
-
-
 def mine_frequent(
     items: DataFrame,
     thresholds: DataFrame,
     pcy_buckets: int | None = None,
     max_size: int | None = None,
+    part: Column | None = None,
 ) -> DataFrame:
     """All itemsets held by at least their group's threshold of baskets.
 
     Returns ``grp, itemset, size, support``.  With ``pcy_buckets`` set, level 2
     counts only pairs that fall in a frequent PCY bucket; the result is the
     same, the count is smaller.  ``max_size`` stops after that level.
+
+    ``part``, an expression of ``basket_id``, splits each group's baskets; then
+    ``thresholds`` has one row per part, and the result holds the itemsets
+    that are frequent in any part, with their support over all of them.
     """
     th = _persist(thresholds.select("grp", "threshold").where(F.col("threshold") > 0))
-    f1 = _persist(frequent_items(items, th))
+    f1 = _persist(_reaching(items, "item", th, part))
     levels = [f1.select("grp", F.array("item").alias("itemset"), F.lit(1).cast("int").alias("size"), "support")]
-    n_f1 = f1.count()
-    if n_f1 == 0 or max_size == 1:
+    size = table_size(f1)
+    if not size[0] or max_size == 1:
         return _union(levels)
     # Semi-joins against a level's frequent itemsets broadcast them behind
-    # their counted size, so the occurrence tables (the largest data here) are
+    # their measured size, so the occurrence tables (the largest data here) are
     # not shuffled for the filter.  The basket joins stay shuffle joins, which
     # adaptive execution splits when one basket holds a large share of rows.
-    trimmed = _persist(items.join(_broadcast_bounded(f1.select("grp", "item"), n_f1), ["grp", "item"], "left_semi"))
+    trimmed = _persist(items.join(broadcast_within(f1.select("grp", "item"), *size), ["grp", "item"], "left_semi"))
 
     pairs = pairs_of(trimmed)
     if pcy_buckets:
-        buckets = pcy_frequent_buckets(items, th, pcy_buckets).select("grp", "bucket")
-        pairs = pairs.withColumn("bucket", pair_bucket("a", "b", pcy_buckets)).join(
-            broadcast_if_small(buckets), ["grp", "bucket"], "left_semi"
-        )
+        # Buckets count only pairs of frequent items: no other pair can be frequent.
+        pairs = pairs.withColumn("bucket", F.pmod(F.xxhash64("a", "b"), F.lit(pcy_buckets)))
+        buckets = _persist(_reaching(pairs, "bucket", th, part).select("grp", "bucket"))
+        pairs = pairs.join(broadcast_within(buckets, *table_size(buckets)), ["grp", "bucket"], "left_semi")
     occ = pairs.select("grp", "basket_id", F.array("a", "b").alias("itemset"), F.col("b").alias("last"))
     k = 2
     while True:
-        if k > 2:
-            # Extended occurrences are written once and read by the count and
-            # by the next extension; level 2 counts its pairs on the fly instead,
-            # so the occurrences of all pairs are never written.
+        # Occurrences are written once and read by the count and by the next
+        # extension.  Unfiltered pairs are counted on the fly instead, so the
+        # occurrences of all pairs are never written.
+        unfiltered = k == 2 and not pcy_buckets
+        if not unfiltered:
             occ = _persist(occ)
-        fk = _persist(_count_level(occ, th, k))
-        n_fk = fk.count()
-        if n_fk == 0:
+        fk = _persist(_reaching(occ, "itemset", th, part).select("grp", "itemset", F.lit(k).cast("int").alias("size"), "support"))
+        size = table_size(fk)
+        if not size[0]:
             break
         levels.append(fk)
         if max_size is not None and k >= max_size:
             break
-        occ = occ.join(_broadcast_bounded(fk.select("grp", "itemset"), n_fk), ["grp", "itemset"], "left_semi")
-        if k == 2:
+        occ = occ.join(broadcast_within(fk.select("grp", "itemset"), *size), ["grp", "itemset"], "left_semi")
+        if unfiltered:
             occ = _persist(occ)
         k += 1
-        cands = next_candidates(fk, k, n_fk)
-        # n frequent itemsets make at most n (n - 1) / 2 candidates: a proven bound
-        # that spares counting the candidates before broadcasting them.
-        bounded = n_fk * (n_fk - 1) // 2 <= BROADCAST_ROW_LIMIT
-        cands = F.broadcast(cands) if bounded else broadcast_if_small(cands)
+        cands = broadcast_within(next_candidates(fk, k, size), *_candidates_size(*size))
         occ = _extend(occ, trimmed).join(cands, ["grp", "itemset"], "left_semi")
     return _union(levels)
 
@@ -229,13 +237,14 @@ def count_candidates(items: DataFrame, candidates: DataFrame) -> DataFrame:
     ``grp, itemset, size, support``.
     """
     cands = _persist(candidates.select("itemset", F.size("itemset").cast("int").alias("size")).distinct())
-    # One row per itemset size: the sizes decide every level's broadcast.
-    per_size = {r["size"]: r["n"] for r in cands.groupBy("size").agg(F.count("*").alias("n")).collect()}
+    # One row per itemset size: these decide every level's broadcast.
+    longest = F.max(F.octet_length(F.to_json("itemset")))
+    per_size = {k: (n, most) for k, n, most in cands.groupBy("size").agg(F.count("*"), longest).collect()}
     max_k = max(per_size, default=0)
     if not max_k:
         return _empty_levels(items)
     singles = cands.where(F.col("size") == 1).select(F.col("itemset")[0].alias("item"))
-    trimmed = _persist(items.join(_broadcast_bounded(singles, per_size.get(1, 0)), "item", "left_semi"))
+    trimmed = _persist(items.join(broadcast_within(singles, *per_size.get(1, (0, 0))), "item", "left_semi"))
     occ = trimmed.select("grp", "basket_id", F.array("item").alias("itemset"), F.col("item").alias("last"))
     levels = []
     k = 1
@@ -248,7 +257,7 @@ def count_candidates(items: DataFrame, candidates: DataFrame) -> DataFrame:
         k += 1
         if k > max_k:
             break
-        ck = _broadcast_bounded(cands.where(F.col("size") == k).select("itemset"), per_size.get(k, 0))
+        ck = broadcast_within(cands.where(F.col("size") == k).select("itemset"), *per_size.get(k, (0, 0)))
         occ = _extend(occ, trimmed).join(ck, "itemset", "left_semi")
     return _union(levels)
 
@@ -274,12 +283,7 @@ def son_candidates(
     ``items`` carries baskets in group 0; they are split into chunks by the
     portable hash of the basket id.  Returns distinct ``itemset, size``.
     """
-    from basketry.operators.baskets import with_chunks
-
-    chunked = with_chunks(items, n_chunks)
-    th = chunk_thresholds(chunked, t, n_chunks).select(F.col("chunk").alias("grp"), "threshold")
-    per_chunk = mine_frequent(chunked, th, pcy_buckets=pcy_buckets)
-    return per_chunk.select("itemset", "size").distinct()
+    return son_mine(items, t, n_chunks, pcy_buckets)[0]
 
 
 def son_mine(
@@ -287,25 +291,22 @@ def son_mine(
 ) -> tuple[DataFrame, DataFrame]:
     """SON candidates and the frequent itemsets in one level-wise run.
 
-    The chunks (groups ``0 .. n_chunks-1``, scaled thresholds) and the whole
-    basket set (group ``n_chunks``, threshold ``t``) are mined together: the
-    same joins and shuffles serve all of them, and the whole-set group gives
-    exactly the supports a second counting pass over all baskets would.
+    Every level counts itemsets per chunk, once.  An itemset that some chunk
+    finds frequent at its scaled threshold is a candidate; the sum of its
+    counts is the support that a second pass over all baskets would find.
     Returns ``(candidates, frequent)``: ``itemset, size`` and
     ``itemset, size, support``.
     """
     from basketry.operators.baskets import with_chunks
 
     chunked = with_chunks(items, n_chunks)
-    whole = items.withColumn("grp", F.lit(n_chunks).cast(chunked.schema["grp"].dataType))
     th = chunk_thresholds(chunked, t, n_chunks).select(F.col("chunk").alias("grp"), "threshold")
-    th = th.unionByName(
-        th.sparkSession.range(1).select(F.lit(n_chunks).alias("grp"), F.lit(int(t)).cast("bigint").alias("threshold"))
-    ).where(F.col("threshold") > 0)
-    found = _persist(mine_frequent(chunked.unionByName(whole), th, pcy_buckets=pcy_buckets))
-    candidates = found.where(F.col("grp") < n_chunks).select("itemset", "size").distinct()
-    frequent = found.where(F.col("grp") == n_chunks).select("itemset", "size", "support")
-    return candidates, frequent
+    # The chunk travels inside the basket's id, so it is hashed once per item.
+    baskets = chunked.select(
+        F.lit(0).alias("grp"), F.struct(F.col("grp").alias("chunk"), F.col("basket_id").alias("id")).alias("basket_id"), "item"
+    )
+    found = _persist(mine_frequent(baskets, th, pcy_buckets=pcy_buckets, part=F.col("basket_id.chunk")))
+    return found.select("itemset", "size"), found.where(F.col("support") >= t).select("itemset", "size", "support")
 
 
 def son_verify(items: DataFrame, candidates: DataFrame, t: int) -> DataFrame:

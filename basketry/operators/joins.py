@@ -5,15 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table, in rows, that is shipped to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+#: Largest lookup table, in bytes of its rows as JSON, that is shipped to every task.
+BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+def table_size(df: DataFrame) -> tuple[int, int]:
+    """Number of rows of ``df`` and the bytes of its longest row."""
+    longest = F.max(F.octet_length(F.to_json(F.struct("*"))))
+    n, most = df.agg(F.count("*"), F.coalesce(longest, F.lit(0))).first()
+    return n, most
 
-    The count reads the (small) table once; a larger table is returned as is
-    and the join falls back to a shuffle join chosen by the optimizer.
+
+def broadcast_within(df: DataFrame, n_rows: int, longest: int) -> DataFrame:
+    """Mark ``df`` for broadcast if ``n_rows`` rows of at most ``longest`` bytes stay within the bound.
+
+    A larger table is returned as is; the join is then a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if n_rows * longest <= BROADCAST_BYTES else df
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark ``df`` for broadcast if its measured size is within the bound."""
+    return broadcast_within(df, *table_size(df))
