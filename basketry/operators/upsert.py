@@ -8,8 +8,6 @@ edited many times is reduced map-side instead of being sorted in one task.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +15,16 @@ REVIEW_TABLE_COLUMNS = [
     "review_id", "user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date", "loaded_at",
 ]
 _PAYLOAD = ["user_id", "business_id", "stars", "useful", "funny", "cool", "text", "date"]
-_EPOCH = datetime(1970, 1, 1)
 
 
-def _micros(ts: Column) -> Column:
-    """Microseconds since 1970 of a TIMESTAMP_NTZ, independent of the session time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+def as_utc(ts: Column) -> Column:
+    """The instant at which a clock in UTC shows the given TIMESTAMP_NTZ, whatever the session time zone."""
+    return F.to_timestamp_ltz(F.concat(ts.cast("string"), F.lit("Z")))
 
 
 def version_key(date: Column, arrived_at: Column, line_no: Column) -> Column:
     """Greater is newer: date descending wins, then earliest arrival, then smaller line."""
-    return F.struct(date.alias("d"), (-_micros(arrived_at)).alias("a"), (-line_no).alias("l"))
+    return F.struct(date.alias("d"), (-F.unix_micros(as_utc(arrived_at))).alias("a"), (-line_no).alias("l"))
 
 
 def latest_versions(changes: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketry.functions.dates import year_of, year_prefix_matches
 from basketry.operators import categories as C
-from basketry.operators.upsert import REVIEW_TABLE_COLUMNS, latest_lines, upsert_reviews
+from basketry.operators.upsert import REVIEW_TABLE_COLUMNS, as_utc, latest_lines, upsert_reviews
 from basketry.operators.words import token_rows
 from basketry.session import run_folder
 from basketry.sources import review_json as RJ
@@ -158,13 +158,17 @@ def start_windowed_review_counts(
     spark, tables_dir, output, checkpoint, lateness="1 day", max_files_per_trigger=None, available_now=True, interval=None
 ) -> StreamingQuery:
     """Daily counts by ``loaded_at``; rows older than the watermark (max seen minus
-    ``lateness``) are dropped, and the state of closed days is released."""
+    ``lateness``) are dropped, and the state of closed days is released.
+
+    ``loaded_at`` has no time zone: days start at its own midnight, whatever
+    the zone of the session."""
     rv = stream_table(spark, tables_dir, "review_rows", max_files_per_trigger)
-    ts = rv.select(F.col("loaded_at").cast("timestamp").alias("ts")).withWatermark("ts", lateness)
+    ts = rv.select(as_utc(F.col("loaded_at")).alias("ts")).withWatermark("ts", lateness)
     counts = ts.groupBy(F.window("ts", "1 day").alias("w")).agg(F.count("*").alias("n_reviews"))
+    midnight = lambda ts: F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int")).cast("timestamp_ntz")
     flat = counts.select(
-        F.col("w.start").cast("timestamp_ntz").alias("day_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("day_end"),
+        midnight(F.col("w.start")).alias("day_start"),
+        midnight(F.col("w.end")).alias("day_end"),
         "n_reviews",
     )
     return _start(flat, batch_writer(os.path.join(output, "counts")), checkpoint, "update", available_now, interval)
