@@ -1,6 +1,6 @@
 """Language-model scores by prediction by partial matching over bytes.
 
-Byte contexts of up to four bytes form a trie of counts.  A byte seen after
+Every context of up to four bytes is kept with its counts.  A byte seen after
 the longest context takes its share there; otherwise the context's escape
 share is paid and the next shorter context asked, with the bytes that the
 longer one knows excluded.  Beside it stands a word unigram model.
@@ -8,6 +8,7 @@ longer one knows excluded.  Beside it stands a word unigram model.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,12 +23,11 @@ from basketry.llm.words import small_batches
 from basketry.session import stored
 
 ORDER = 4
-#: Most five-byte strings kept in the trie, the most frequent first; the escape shares cover the rest.
-NODES = 1 << 19
+#: Five-byte strings that every worker holds with their shares; the others are joined.
+STRINGS = 1 << 19
 #: Words that every worker holds with their counts; the others are joined.
 COMMON = 1 << 17
 _BLOCK = 1 << 22
-_LOW = [np.uint64((1 << 8 * (k + 1)) - 1) for k in range(ORDER + 1)]
 _WHITE = np.isin(np.arange(256), (9, 10, 11, 12, 13, 32))
 
 
@@ -81,34 +81,44 @@ def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return rows.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class Trie:
-    """For each order the byte strings seen with their log10 shares, and each context's log10 escape."""
-
-    seen: list[np.ndarray]
-    share: list[np.ndarray]
-    context: list[np.ndarray]
-    escape: list[np.ndarray]
+def byte_contexts(strings: DataFrame) -> DataFrame:
+    """``order, context, next, escape`` for every context of up to four bytes in ``strings`` (``key, n``).
 
-    @cached_property
-    def longest(self) -> "Slots":
-        return Slots(self.seen[ORDER], self.share[ORDER])
-
-    def scores(self, code: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of every code after the others."""
-        out, rest = self.longest.get(code)
-        for k in range(ORDER, -1, -1):
-            low = code[rest] & _LOW[k]
-            if k < ORDER:
-                hit, at = _find(self.seen[k], low)
-                out[rest[hit]] += self.share[k][at[hit]]
-                rest, low = rest[~hit], low[~hit]
-            if not len(rest):
-                return out
-            known, at = _find(self.context[k], low >> np.uint64(8))
-            out[rest[known]] += self.escape[k][at[known]]
-        out[rest] -= np.log10(256)
-        return out
+    ``next`` holds the bytes seen there with their counts and shares.  A
+    context with T bytes of D kinds keeps D/(T+D) for escapes.  Exclusion
+    divides what the shorter context gives by the share it has left outside
+    the bytes known here; ``escape`` is the log10 of the result.  No step
+    brings more than 256 rows together under one key.
+    """
+    tails = strings.select("n", "key", F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("order"))
+    tails = tails.groupBy("order", F.expr("key & (shiftleft(1L, 8 * order + 8) - 1)").alias("tail")).agg(F.sum("n").alias("n"))
+    nodes = tails.groupBy("order", F.shiftright("tail", 8).alias("context")).agg(
+        F.sum("n").alias("total"), F.collect_list(F.struct(F.expr("int(tail & 255)").alias("byte"), "n")).alias("next")
+    )
+    size = F.col("total") + F.size("next")
+    share = F.transform("next", lambda x: F.struct(x["byte"].alias("byte"), x["n"].alias("n"), (x["n"] / size).alias("share")))
+    nodes = stored(nodes.select("order", "context", (F.size("next") / size).alias("spare"), share.alias("next")), "byte-contexts")
+    shorter = nodes.select((F.col("order") + 1).alias("order"), F.col("context").alias("end"), F.col("next").alias("lower"))
+    linked = nodes.withColumn("end", F.expr("context & (shiftleft(1L, 8 * greatest(order - 1, 0)) - 1)")).join(shorter, ["order", "end"], "left")
+    known = F.filter("lower", lambda x: F.exists("next", lambda y: y["byte"] == x["byte"]))
+    taken = F.aggregate(known, F.lit(0.0), lambda a, x: a + x["share"])
+    left = F.greatest(1 - F.coalesce(taken, F.size("next") / 256), F.lit(1e-9))
+    return stored(linked.select("order", "context", "next", F.log10(F.col("spare") / left).alias("escape")), "byte-contexts")
+
+
+def string_scores(strings: DataFrame, contexts: DataFrame) -> DataFrame:
+    """``key, value``: log10 probability of the last byte of every five-byte string after the others."""
+    byte = F.expr("int(key & 255)")
+    out = strings.select("key", F.lit(0.0).alias("value"), F.lit(True).alias("open"))
+    for k in range(ORDER, -1, -1):
+        node = contexts.where(F.col("order") == k).select("context", "next", "escape")
+        # At most 257 contexts have under two bytes, each asked for by many strings.
+        node = F.broadcast(node) if k < 2 else node
+        out = out.join(node, F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * k) - 1)) == F.col("context"), "left")
+        share = F.get(F.filter("next", lambda x: x["byte"] == byte), F.lit(0))["share"]
+        gain = F.when(F.col("open"), F.coalesce(F.log10(share), "escape", F.lit(0.0))).otherwise(F.lit(0.0))
+        out = out.select("key", (F.col("value") + gain).alias("value"), (F.col("open") & share.isNull()).alias("open"))
+    return out.select("key", (F.col("value") - F.when(F.col("open"), math.log10(256)).otherwise(0.0)).alias("value"))
 
 
 def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,55 +128,38 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return table[at] == keys, at
 
 
+@dataclass
 class Slots:
     """Values of keys in a sorted table: one probe by hash finds most, a search the others."""
 
-    def __init__(self, table: np.ndarray, values: np.ndarray) -> None:
-        self.table, self.values = table, values
-        bits = max(8, int(4 * len(table)).bit_length())
-        self.shift = np.uint64(64 - bits)
-        slot = self._slot(table)
-        self.held, self.value = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits)
-        self.held[slot], self.value[slot] = table, values
+    table: np.ndarray
+    values: np.ndarray
 
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return keys * np.uint64(0x9E3779B97F4A7C15) >> self.shift
+    @cached_property
+    def probes(self) -> tuple[np.uint64, np.ndarray, np.ndarray]:
+        """Shift of the hash, and the key and value in every slot; made where it is used, not sent."""
+        bits = max(8, int(4 * len(self.table)).bit_length())
+        shift = np.uint64(64 - bits)
+        held, value = np.full(1 << bits, ~np.uint64(0)), np.zeros(1 << bits)
+        slot = self._slot(self.table, shift)
+        held[slot], value[slot] = self.table, self.values
+        return shift, held, value
+
+    @staticmethod
+    def _slot(keys: np.ndarray, shift: np.uint64) -> np.ndarray:
+        return keys * np.uint64(0x9E3779B97F4A7C15) >> shift
 
     def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The value of each key, 0 for those not in the table, and the places of these."""
-        slot = self._slot(keys)
-        out, rest = self.value[slot], np.flatnonzero(self.held[slot] != keys)
+        shift, held, value = self.probes
+        slot = self._slot(keys, shift)
+        out, rest = value[slot], np.flatnonzero(held[slot] != keys)
         out[rest] = 0
         hit, at = _find(self.table, keys[rest])
         out[rest[hit]] = self.values[at[hit]]
         return out, rest[~hit]
 
 
-def build_trie(codes: np.ndarray, counts: np.ndarray) -> Trie:
-    """Shares and escapes of every order from the counts of the longest strings.
-
-    A context with T bytes of D kinds keeps D/(T+D) for escapes.  Exclusion
-    divides what the shorter context gives by the share it has left outside
-    the bytes known here.
-    """
-    trie = Trie([], [], [], [])
-    lower = np.full(256, 1 / 256)
-    for k in range(ORDER + 1):
-        seen, place = np.unique(codes & _LOW[k], return_inverse=True)
-        n = np.bincount(place, counts, len(seen))
-        context, place = np.unique(seen >> np.uint64(8), return_inverse=True)
-        total, kinds = np.bincount(place, n, len(context)), np.bincount(place, minlength=len(context))
-        share = n / (total + kinds)[place]
-        before = lower[_find(trie.seen[k - 1], seen & _LOW[k - 1])[1]] if k else lower[seen.astype(np.int64)]
-        left = np.maximum(1 - np.bincount(place, before, len(context)), 1e-9)
-        trie.seen.append(seen)
-        trie.share.append(np.log10(share))
-        trie.context.append(context)
-        trie.escape.append(np.log10(kinds / (total + kinds) / left))
-        lower = share
-    return trie
-
-
 def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for every row.
 
@@ -176,43 +169,65 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
     probability of the text's bytes by partial matching.  A null text counts
     as empty; repeated rows score alike.
 
-    Words that are common in the corpus are summed while the text is read;
-    only the others, once per document, are joined with their counts.
+    Words and strings that are common in the corpus are summed while the text
+    is read; only the others, once per document, are joined with the counts of
+    the whole corpus.
     """
     small_batches(docs)
     sc = docs.sparkSession.sparkContext
     counts = stored(corpus_counts(docs.where(training), text_col), "corpus-counts")
     words = counts.where("kind = 0").select("key", "n")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    most = lambda df, n: [c.to_numpy() for c in df.orderBy(F.desc("n"), "key").limit(n).select("key", "n").toArrow().columns]
-    key, n = most(words, COMMON)
-    order = np.argsort(key)
-    grams, times = most(counts.where("kind = 1"), NODES)
-    model = sc.broadcast((key[order], n[order], build_trie(grams.view(np.uint64), times)))
-    del grams, times
-
-    @F.pandas_udf("n_tokens long, known long, gain double, score double, rare array<long>, times array<long>")
+    contexts = byte_contexts(counts.where("kind = 1").select("key", "n"))
+    strings = contexts.where(F.col("order") == ORDER).select("context", F.explode("next").alias("x")).select(
+        (F.shiftleft("context", 8) + F.col("x.byte")).alias("key"), F.log10("x.share").alias("value"), "x.n"
+    )
+
+    def most(df: DataFrame, value: str, n: int) -> list[np.ndarray]:
+        key, values = (c.to_numpy() for c in df.orderBy(F.desc("n"), "key").limit(n).select("key", value).toArrow().columns)
+        order = np.argsort(key)
+        return [key[order], values[order]]
+
+    grams, shares = most(strings, "value", STRINGS)
+    model = sc.broadcast((*most(words, "n", COMMON), Slots(grams.view(np.uint64), shares)))
+    del grams, shares
+
+    @F.pandas_udf("n_tokens long, known long, gain double, score double, rare array<long>, times array<long>, strings array<long>, string_times array<long>")
     def read(texts: pd.Series) -> pd.DataFrame:
-        key, n, trie = model.value
+        key, n, common = model.value
         rows = []
         for text in texts:
             raw = (text or "").encode("utf-8", "replace")
             word, times = np.unique(_words(raw.lower()), return_counts=True)
             hit, at = _find(key, word)
             gain = float(times[hit] @ np.log10(n[at[hit]] + 1.0)) if len(key) else 0.0
-            score = sum(float(trie.scores(code).sum()) for code in _codes(raw))
-            rows.append((int(times.sum()), int(times[hit].sum()), gain, score, word[~hit], times[~hit]))
-        return pd.DataFrame(rows, columns=["n_tokens", "known", "gain", "score", "rare", "times"])
+            score, others = 0.0, []
+            for code in _codes(raw):
+                value, rest = common.get(code)
+                score += float(value.sum())
+                others.append(code[rest])
+            string, often = np.unique(np.concatenate(others), return_counts=True)
+            rows.append((int(times.sum()), int(times[hit].sum()), gain, score, word[~hit], times[~hit], string.view(np.int64), often))
+        return pd.DataFrame(rows, columns=["n_tokens", "known", "gain", "score", "rare", "times", "strings", "string_times"])
 
     rows = stored(
         docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), (~training).alias("held_out"), read(text_col).alias("r"))
         .select("row", "id", "held_out", "r.*"),
         "text-scores",
     )
-    rare = rows.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row", F.col("w.rare").alias("key"), F.col("w.times").alias("times"))
-    joined = rare.join(words, "key").groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("extra"))
+
+    def others(keys: str, times: str) -> DataFrame:
+        pairs = rows.select("row", F.explode(F.arrays_zip(F.col(keys).alias("key"), F.col(times).alias("times"))).alias("w"))
+        return pairs.select("row", "w.key", "w.times")
+
+    rare = others("rare", "times").join(words, "key").select("row", "times", (F.col("times") * F.log10(F.col("n") + 1)).alias("extra"), F.lit(0.0).alias("bytes"))
+    unusual = others("strings", "string_times")
+    values = string_scores(unusual.select("key").distinct(), contexts)
+    unusual = unusual.join(values, "key").select("row", F.lit(0).cast("long").alias("times"), F.lit(0.0).alias("extra"), (F.col("times") * F.col("value")).alias("bytes"))
+    joined = rare.union(unusual).groupBy("row").agg(F.sum("times").alias("more"), F.sum("extra").alias("extra"), F.sum("bytes").alias("bytes"))
     floor = float(np.log10(tokens + kinds + 1))
     return rows.join(joined, "row", "left").select(
         "id", "held_out", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("gain") + F.coalesce("extra", F.lit(0.0)) - F.col("n_tokens") * floor).alias("base_score"), "score",
+        (F.col("gain") + F.coalesce("extra", F.lit(0.0)) - F.col("n_tokens") * floor).alias("base_score"),
+        (F.col("score") + F.coalesce("bytes", F.lit(0.0))).alias("score"),
     )
