@@ -19,9 +19,10 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 CLASSES = (("entropy_hex", r"^[0-9a-fA-F]+$", "0123456789abcdefABCDEF", 3.0),
            ("entropy_base64", r"[0-9]", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.7))
 WINDOW = 20
-#: Candidates that are no secrets: UUIDs, placeholders, one character repeated, paths of plain words.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example|placeholder|changeme|x{6}", r"(.)\1{7}",
-           r"^[A-Za-z]+([/_=-]+[A-Za-z]+)*[/_=-]*[0-9]{0,4}$")
+#: Whole strings that are no secrets: UUIDs, one character repeated, paths of plain words.
+ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^(.)\1*$", r"^[A-Za-z]+([/_=-]+[A-Za-z]+)*[/_=-]*[0-9]{0,4}$")
+#: Words by which a stretch of high entropy names itself a placeholder.
+PLACEHOLDER = r"(?i)example|placeholder|changeme|x{6}"
 KINDS = [k for k, *_ in KNOWN] + [k for k, *_ in CLASSES]
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
@@ -85,6 +86,21 @@ def _stretches(candidates: Column, kind: int, alphabet: str, least: float) -> Co
     return F.transform(F.filter(scored, lambda x: F.size(x["e"]) > 0), span)
 
 
+def _outside(s: Column, known: Column) -> Column:
+    """The parts of span ``s`` that no span of ``known``, sorted by start, covers, if a window fits in them."""
+    def part(start: Column, end: Column) -> Column:
+        value = F.substr(s["value"], start - s["start"] + 1, end - start)
+        one = F.array(F.struct(start.alias("start"), s["kind"].alias("kind"), end.alias("end"), value.alias("value")))
+        return F.when(end - start >= WINDOW, one).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+    over = F.filter(known, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    first = F.struct(s["start"].alias("at"), F.array().cast(f"array<{SPAN}>").alias("parts"))
+    step = lambda a, b: F.struct(F.greatest(a["at"], b["end"]).alias("at"), F.concat(a["parts"], part(a["at"], b["start"])).alias("parts"))
+    return F.when(F.size(over) == 0, F.array(s)).otherwise(
+        F.aggregate(over, first, step, lambda a: F.concat(a["parts"], part(a["at"], s["end"])))
+    )
+
+
 def _longer_value(pattern: str, group: int, least: int):
     return lambda s: F.char_length(F.regexp_extract(s["value"], pattern, group)) >= least
 
@@ -93,9 +109,9 @@ def secret_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``known`` and ``dense``, arrays of spans ``(start, kind, end, value)``, to ``docs``.
 
     ``known`` has the strings of known shape.  ``dense`` adds the stretches of
-    other candidate strings whose sliding-window entropy is high for their
-    character class, unless the allow-list names them or a known span
-    overlaps.  A null text counts as empty; rows are never moved.
+    candidate strings, outside the known spans, whose sliding-window entropy is
+    high for their character class, unless the allow-list names the string or
+    the stretch a placeholder.  A null text counts as empty; rows are never moved.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = []
@@ -106,15 +122,16 @@ def secret_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
             spans = F.filter(spans, _longer_value(pattern, group, least))
         known.append(spans)
     step = docs.withColumn("known", F.array_sort(F.concat(*known)))
-    free = lambda s: ~F.exists("known", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     allowed = lambda s: F.greatest(*[s["value"].rlike(p) for p in ALLOWED])
-    step = step.withColumn("_left", F.filter(_matches(text, CANDIDATE, CANDIDATE, -1), lambda s: free(s) & ~allowed(s)))
+    parts = F.flatten(F.transform(_matches(text, CANDIDATE, CANDIDATE, -1), lambda s: _outside(s, F.col("known"))))
+    step = step.withColumn("_left", F.filter(parts, lambda s: ~allowed(s)))
     is_hex = lambda s: s["value"].rlike(CLASSES[0][1])
     narrowed = [
         _stretches(F.filter("_left", is_hex), len(KNOWN), *CLASSES[0][2:]),
         _stretches(F.filter("_left", lambda s: s["value"].rlike(CLASSES[1][1]) & ~is_hex(s)), len(KNOWN) + 1, *CLASSES[1][2:]),
     ]
-    return step.withColumn("dense", F.concat(*narrowed)).drop("_left")
+    dense = F.filter(F.concat(*narrowed), lambda s: ~s["value"].rlike(PLACEHOLDER))
+    return step.withColumn("dense", dense).drop("_left")
 
 
 def spans_text(spans: Column) -> Column:
