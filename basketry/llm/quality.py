@@ -1,7 +1,8 @@
 """Quality filter: heuristics on word repetition, then a likelihood-ratio test.
 
 The test asks whether a text looks more like trusted documents or like the
-raw corpus.  Both are modelled as multinomials over hashed word-end n-grams;
+raw corpus.  Both are modelled as multinomials over hashed words and pairs of
+adjacent words, so that odd words count and so does their order;
 a document's score is the mean log ratio over its n-grams, so long and short
 texts are held to one threshold.  Every document gets a verdict from its own
 score alone, never from a random draw.
@@ -72,8 +73,15 @@ def heuristic_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def _buckets(tokens: Column) -> Column:
-    return F.transform(tokens, lambda w: F.pmod(F.xxhash64(F.right(w, F.lit(3))), F.lit(BUCKETS)).cast("int"))
+def _hashes(text: Column) -> Column:
+    return F.transform(words(text), lambda w: F.xxhash64(w))
+
+
+def _buckets(hashes: Column) -> Column:
+    """Buckets of all words and of all pairs of adjacent words, from the hashes of the words."""
+    n = F.greatest(F.size(hashes) - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(hashes, F.lit(1), n), F.slice(hashes, F.lit(2), n), lambda a, b: F.xxhash64(a, b))
+    return F.transform(F.concat(hashes, pairs), lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int"))
 
 
 def trusted_sample(labels: DataFrame, good: Column, id_col: str = "doc_id", most: int = TRUSTED) -> DataFrame:
@@ -90,11 +98,11 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     broadcast).  Map-side sums leave at most ``BUCKETS`` rows per task to
     shuffle.  A bucket that the corpus never uses has ratio 0.
     """
-    marked = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(
+    marked = docs.select(F.col(id_col).alias("_id"), _hashes(F.coalesce(F.col(text_col), F.lit(""))).alias("_hashes")).join(
         F.broadcast(trusted), F.col("_id") == F.col("_trusted"), "left"
     )
     counts = (
-        marked.select(F.col("_trusted").isNotNull().cast("long").alias("good"), F.explode(_buckets(words(F.col("_text")))).alias("bucket"))
+        marked.select(F.col("_trusted").isNotNull().cast("long").alias("good"), F.explode(_buckets(F.col("_hashes"))).alias("bucket"))
         .groupBy("bucket").agg(F.count("*").alias("raw"), F.sum("good").alias("good"))
     )
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
@@ -119,10 +127,11 @@ def judged(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col
     fitted = bucket_ratios(docs, trusted, id_col, text_col).select(F.array_join(F.col("ratios").cast("array<string>"), ",")).first()[0]
     ratios = F.split(F.lit(fitted), ",").cast("array<double>")
     rows = docs.select(F.struct("*").alias("_row"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    total = F.aggregate(_buckets(words(F.col("_text"))), F.lit(0.0), lambda a, b: a + F.get(ratios, b))
+    rows = rows.withColumn("_hashes", _hashes(F.col("_text")))
+    total = F.aggregate(_buckets(F.col("_hashes")), F.lit(0.0), lambda a, b: a + F.get(ratios, b))
     rows = (
         _with_measures(rows, F.col("_text"))
-        .withColumn("score", F.coalesce(F.try_divide(total, F.col("n_words")), F.lit(0.0)))
+        .withColumn("score", total / F.greatest(2 * F.col("n_words") - 1, F.lit(1)))
         .withColumn("base_failed", heuristic_failed())
         .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= THRESHOLD))
     )
