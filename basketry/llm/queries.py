@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import bpe, exact_dedup, language, mixing, ppm, quality, repeats, secret_scan, sharding, simhash
+from basketry.llm.collocations import collocations
+from basketry.llm.decontamination import contamination
+from basketry.llm.whitening import whitened
 from basketry.llm.words import split_bucket
 from basketry.session import stored
 from basketry.sources.tables import read_table
@@ -97,3 +100,26 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats 200 bytes that stand elsewhere too, and a digest of what is left."""
     found = repeats.without_repeats(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of every language whose words keep company most, of all documents."""
+    return collocations(read_table(spark, tables_dir, "documents", ["text", "lang"]))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding along the four directions of largest variance, one row each."""
+    found = whitened(read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"]))
+    return found.select(
+        F.col("id").alias("vec_id"), "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "x"),
+    ).select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "x.whitened", "x.explained", "identity_error")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and a digest of these items."""
+    docs, items = (read_table(spark, tables_dir, t, [k, "text"]) for t, k in (("documents", "doc_id"), ("benchmark", "item_id")))
+    return contamination(docs, items).select(
+        F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
