@@ -228,40 +228,38 @@ def mine_frequent(
     return _union(levels)
 
 
-def count_candidates(items: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Baskets holding each candidate, for candidates held by at least one basket.
+def contained_itemsets(items: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``grp, basket_id, itemset, size`` for each candidate that a basket holds.
 
-    ``candidates`` (``itemset``) must be closed under subsets, which SON
-    candidates are: then every contained candidate is reached by extending a
-    contained candidate one item at a time, level by level.  Returns
-    ``grp, itemset, size, support``.
+    ``candidates`` (``itemset``) must be closed under subsets, which frequent
+    itemsets and SON candidates are: then every contained candidate is reached
+    by extending a contained candidate one item at a time, level by level.
     """
     cands = _persist(candidates.select("itemset", F.size("itemset").cast("int").alias("size")).distinct())
     # One row per itemset size: these decide every level's broadcast.
     longest = F.max(F.octet_length(F.to_json("itemset")))
     per_size = {k: (n, most) for k, n, most in cands.groupBy("size").agg(F.count("*"), longest).collect()}
-    max_k = max(per_size, default=0)
-    if not max_k:
-        return _empty_levels(items)
     singles = cands.where(F.col("size") == 1).select(F.col("itemset")[0].alias("item"))
     trimmed = _persist(items.join(broadcast_within(singles, *per_size.get(1, (0, 0))), "item", "left_semi"))
     occ = trimmed.select("grp", "basket_id", F.array("item").alias("itemset"), F.col("item").alias("last"))
     levels = []
-    k = 1
-    while True:
+    for k in range(1, max(per_size, default=1) + 1):
+        if k > 1:
+            ck = broadcast_within(cands.where(F.col("size") == k).select("itemset"), *per_size.get(k, (0, 0)))
+            occ = _extend(occ, trimmed).join(ck, "itemset", "left_semi")
         occ = _persist(occ)
-        counts = occ.groupBy("grp", "itemset").agg(F.count("*").alias("support")).select(
-            "grp", "itemset", F.lit(k).cast("int").alias("size"), "support"
-        )
-        levels.append(counts)
-        k += 1
-        if k > max_k:
-            break
-        ck = broadcast_within(cands.where(F.col("size") == k).select("itemset"), *per_size.get(k, (0, 0)))
-        occ = _extend(occ, trimmed).join(ck, "itemset", "left_semi")
+        levels.append(occ.select("grp", "basket_id", "itemset", F.lit(k).cast("int").alias("size")))
     return _union(levels)
 
 
+def count_candidates(items: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``grp, itemset, size, support``: baskets holding each candidate, for those held by at least one.
+
+    ``candidates`` must be closed under subsets, see `contained_itemsets`.
+    """
+    return contained_itemsets(items, candidates).groupBy("grp", "itemset", "size").agg(F.count("*").alias("support"))
+
+
 def _empty_levels(items: DataFrame) -> DataFrame:
     return items.limit(0).select(
         "grp", F.array("item").alias("itemset"), F.lit(1).cast("int").alias("size"), F.lit(0).cast("bigint").alias("support")
@@ -289,24 +287,34 @@ def son_candidates(
 def son_mine(
     items: DataFrame, t: int, n_chunks: int = 4, pcy_buckets: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """SON candidates and the frequent itemsets in one level-wise run.
+    """SON over baskets of one group: ``(candidates, frequent)`` with ``itemset, size`` and ``itemset, size, support``."""
+    cands, freq = son_mine_groups(items, thresholds_table(items, t), n_chunks, pcy_buckets)
+    return cands.drop("grp"), freq.drop("grp")
 
-    Every level counts itemsets per chunk, once.  An itemset that some chunk
-    finds frequent at its scaled threshold is a candidate; the sum of its
-    counts is the support that a second pass over all baskets would find.
-    Returns ``(candidates, frequent)``: ``itemset, size`` and
-    ``itemset, size, support``.
-    """
-    from basketry.operators.baskets import with_chunks
 
-    chunked = with_chunks(items, n_chunks)
-    th = chunk_thresholds(chunked, t, n_chunks).select(F.col("chunk").alias("grp"), "threshold")
+def son_mine_groups(
+    items: DataFrame, thresholds: DataFrame, n_chunks: int = 4, pcy_buckets: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """SON candidates and the frequent itemsets of every group in one level-wise run.
+
+    Every level counts itemsets per chunk of a group's baskets, once.  An
+    itemset that some chunk finds frequent at its scaled threshold is a
+    candidate; the sum of its counts is the support that a second pass over
+    all baskets would find.  Returns ``(candidates, frequent)``:
+    ``grp, itemset, size`` and ``grp, itemset, size, support``.
+    """
     # The chunk travels inside the basket's id, so it is hashed once per item.
-    baskets = chunked.select(
-        F.lit(0).alias("grp"), F.struct(F.col("grp").alias("chunk"), F.col("basket_id").alias("id")).alias("basket_id"), "item"
+    baskets = items.select(
+        "grp", F.struct(hash_bucket("basket_id", n_chunks).cast("int").alias("chunk"), F.col("basket_id").alias("id")).alias("basket_id"), "item"
+    )
+    per_chunk = baskets.groupBy("grp", "basket_id.chunk").agg(F.count_distinct("basket_id.id").alias("n_chunk"))
+    sizes = per_chunk.withColumn("n", F.sum("n_chunk").over(Window.partitionBy("grp")))
+    scaled = sizes.join(F.broadcast(thresholds), "grp").select(
+        F.struct("grp", "chunk").alias("grp"), F.expr("(threshold * n_chunk + n - 1) div n").alias("threshold")
     )
-    found = _persist(mine_frequent(baskets, th, pcy_buckets=pcy_buckets, part=F.col("basket_id.chunk")))
-    return found.select("itemset", "size"), found.where(F.col("support") >= t).select("itemset", "size", "support")
+    found = _persist(mine_frequent(baskets, scaled, pcy_buckets=pcy_buckets, part=F.struct("grp", "basket_id.chunk")))
+    frequent = found.join(F.broadcast(thresholds), "grp").where(F.col("support") >= F.col("threshold"))
+    return found.select("grp", "itemset", "size"), frequent.select("grp", "itemset", "size", "support")
 
 
 def son_verify(items: DataFrame, candidates: DataFrame, t: int) -> DataFrame:

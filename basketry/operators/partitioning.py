@@ -48,8 +48,7 @@ def layout_profile(df: DataFrame, n_partitions: int | None = None) -> DataFrame:
 def partition_profile(reviews: DataFrame, n: int = 20) -> DataFrame:
     """Rows per partition of the distinct user-business pairs placed by user hash."""
     pairs = reviews.select("user_id", "business_id").distinct()
-    placed = place_by_hash(pairs, "user_id", n)
-    counts = placed.groupBy("partition").agg(F.count("*").alias("n_rows"))
+    counts = pairs.groupBy(hash_bucket("user_id", n).cast("int").alias("partition")).agg(F.count("*").alias("n_rows"))
     return _with_empty_partitions(counts, n)
 
 

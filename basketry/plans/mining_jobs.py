@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from basketry.operators import baskets as B
 from basketry.operators import itemsets as I
 from basketry.plans.common import materialise, output_folder, write_split
-from basketry.plans.state_jobs import state_pairs
+from basketry.plans.state_jobs import state_pairs, write_state_pairs
 from basketry.sources import tables
 from basketry.sources import visits as V
-from basketry.sources.files import write_json
+from basketry.sources.files import read_pairs_csv, write_json
 
 N_CHUNKS = 4
 ITEMSET_COLUMNS = ["itemset", "size", "support"]
@@ -241,13 +241,65 @@ def son_pcy(
     output: str | None = None,
 ) -> DataFrame:
     """SON with PCY in the first pass over the state extract's user baskets."""
-    items = materialise(state_items(spark, tables_dir, state, f))
+    cands, freq = _mined_pairs(spark, state_items(spark, tables_dir, state, f), t, n_buckets, output, "son-pcy")
+    return _son_rows(freq, cands)
+
+
+def _mined_pairs(
+    spark: SparkSession, items: DataFrame, t: int | None, n_buckets: int, output: str | None, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """SON with PCY over basket items, its JSON report, and the candidates and frequent itemsets."""
+    items = materialise(items)
     t = pcy_threshold(_n_baskets(items)) if t is None else t
     if t < 1:
         raise ValueError(f"support threshold must be at least 1, not {t!r}")
     cands, freq = I.son_mine(items, t, N_CHUNKS, pcy_buckets=n_buckets)
-    _son_report(spark, freq, cands, True, output, "son-pcy")
-    return _son_rows(freq, cands)
+    _son_report(spark, freq, cands, True, output, name)
+    return cands, freq
+
+
+def mine_pairs(
+    spark: SparkSession, path: str, f: int = 5, t: int | None = None, n_buckets: int = PCY_BUCKETS, output: str | None = None
+) -> DataFrame:
+    """Frequent item sets of the baskets in any headed CSV of ``user_id,business_id`` lines at ``path``.
+
+    A report of candidates and frequent itemsets is written as JSON below ``output``.
+    """
+    items = B.keep_large_baskets(B.basket_items(read_pairs_csv(spark, path), "user_id", "business_id"), f)
+    return _mined_pairs(spark, items, t, n_buckets, output, "mined-pairs")[1].select(*ITEMSET_COLUMNS)
+
+
+def mine_pairs_file(
+    spark: SparkSession, tables_dir: str, state: str = "NV", f: int = 5, t: int | None = None, output: str | None = None
+) -> DataFrame:
+    """Write a state's pairs to ``user_business.csv``, replacing an earlier one, then mine that file."""
+    folder = output_folder(spark, output, "pairs-file")
+    return mine_pairs(spark, write_state_pairs(spark, tables_dir, state, folder), f, t, output=folder)
+
+
+def son_pcy_per_state(
+    spark: SparkSession, tables_dir: str, f: int = 5, t: int | None = None, n_buckets: int = PCY_BUCKETS, output: str | None = None
+) -> DataFrame:
+    """SON with PCY for every state at once; the state is the mining group.
+
+    Below ``output`` each state gets a folder with its pairs as headed CSV, and
+    one with its candidates and frequent itemsets as JSON, sorted by size.
+    """
+    out = output_folder(spark, output, "son-pcy-per-state")
+    bz = tables.businesses(spark, tables_dir, "business_id", "state").where("state is not null")
+    rv = tables.reviews(spark, tables_dir, "user_id", "business_id")
+    joined = rv.join(bz, "business_id").select("state", "user_id", "business_id")
+    joined.write.mode("overwrite").partitionBy("state").csv(os.path.join(out, "pairs"), header=True)
+    items = materialise(B.keep_large_baskets(B.basket_items(joined, "user_id", "business_id", group="state"), f))
+    sizes = items.groupBy("grp").agg(F.count_distinct("basket_id").alias("n"))
+    usual = F.greatest(F.lit(10), F.expr("(6 * n + 99) div 100")) if t is None else F.lit(t)
+    cands, freq = I.son_mine_groups(items, materialise(sizes.select("grp", usual.cast("bigint").alias("threshold"))), N_CHUNKS, n_buckets)
+    rows = cands.select("grp", F.lit("Candidates").alias("kind"), "size", "itemset").unionByName(
+        freq.select("grp", F.lit("Frequent Itemsets").alias("kind"), "size", "itemset", "support"), allowMissingColumns=True
+    )
+    report = rows.withColumnRenamed("grp", "state").orderBy("state", "kind", "size", "itemset")
+    report.write.mode("overwrite").partitionBy("state").json(os.path.join(out, "report"))
+    return freq.select(F.col("grp").alias("state"), *ITEMSET_COLUMNS)
 
 
 def sampled_frequent_itemsets(

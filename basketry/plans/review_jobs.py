@@ -11,9 +11,12 @@ from basketry.operators import reviews as R
 from basketry.operators import sketches as S
 from basketry.operators import words as W
 from basketry.plans.common import materialise, output_folder, write_split
+from basketry.session import stored
 from basketry.sources import tables
 from basketry.sources.files import write_json
 from basketry.sources.stopwords import load_stopwords as _load_stopwords
+from basketry.sources.stopwords import scan_word_list
+from basketry.sources.text_files import read_review_json_files
 
 
 def distinct_business_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,9 +108,28 @@ def review_report(
     """
     rv = tables.reviews(spark, tables_dir, "user_id", "business_id", "stars", "date", "text")
     stop = _load_stopwords(tables.stopword_lines(spark, tables_dir))
+    return _report(rv, stop, m, s, i, y, os.path.join(output_folder(spark, output, "review-report"), "report"))
+
+
+def report_review_file(
+    spark: SparkSession, path: str, stopwords_path: str, m: int = 10, s: float = 2, i: int = 10, y: int = 2018, output: str | None = None
+) -> DataFrame:
+    """The same report over a raw JSON-lines review file (or a folder of them) and a plain word list.
+
+    Lines that are no usable review are left out, and so are dates without a year in statistic C.
+    """
+    good, _ = read_review_json_files(spark, path)
+    # Parsed once; each statistic then reads its own columns.
+    rv = stored(good.select("user_id", "business_id", "stars", "date", "text"), "parsed-reviews")
+    report = os.path.join(output_folder(spark, output, "review-file-report"), "report")
+    return _report(rv, scan_word_list(spark, stopwords_path), m, s, i, y, report)
+
+
+def _report(rv: DataFrame, stop: DataFrame, m: int, s: float, i: int, y: int, path: str) -> DataFrame:
+    """Statistics A to E of the reviews ``rv`` as one row, also written as JSON at ``path``."""
     a = R.distinct_business_count(rv).select(F.col("n_businesses").alias("A"))
     b = R.active_user_count(rv, m).select(F.col("n_users").alias("B"))
-    c = R.reviews_per_year(rv).agg(
+    c = R.reviews_per_year(rv).where("year is not null").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("rank", "year", "n_reviews"))),
             lambda x: F.struct(x["year"].alias("year"), x["n_reviews"].alias("count")),
@@ -124,7 +146,7 @@ def review_report(
     for p in parts[1:]:
         report = report.join(p, "k")
     report = materialise(report.select("A", "B", "C", "D", "E"))
-    write_json(report, os.path.join(output_folder(spark, output, "review-report"), "report"), single_file=True)
+    write_json(report, path, single_file=True)
     return report
 
 

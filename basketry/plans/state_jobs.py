@@ -35,19 +35,22 @@ def _pairs(spark: SparkSession, tables_dir: str, state: str) -> DataFrame:
     )
 
 
+def write_state_pairs(spark: SparkSession, tables_dir: str, state: str, folder: str) -> str:
+    """Write the state's pairs as ``user_business.csv``, replacing an earlier one; return its path."""
+    return write_single_csv(_pairs(spark, tables_dir, state), folder, PAIRS_FILE)
+
+
 def state_user_business_pairs(
     spark: SparkSession, tables_dir: str, state: str = "NV", output: str | None = None
 ) -> DataFrame:
-    """Write the state's pairs as one headed CSV file ``user_business.csv``; return the pairs."""
-    folder = output_folder(spark, output, "state-pairs")
-    write_single_csv(_pairs(spark, tables_dir, state), folder, PAIRS_FILE)
-    return _pairs(spark, tables_dir, state)
+    """Write the state's pairs as one headed CSV file ``user_business.csv``; return the rows written."""
+    path = write_state_pairs(spark, tables_dir, state, output_folder(spark, output, "state-pairs"))
+    return spark.read.schema("user_id string, business_id string").csv(path, header=True)
 
 
 def read_pairs_csv(spark: SparkSession, tables_dir: str, state: str = "NV", output: str | None = None) -> DataFrame:
     """Round trip: write the state extract as CSV, then read it back dropping header lines."""
-    folder = output_folder(spark, output, "state-pairs-roundtrip")
-    path = write_single_csv(_pairs(spark, tables_dir, state), folder, PAIRS_FILE)
+    path = write_state_pairs(spark, tables_dir, state, output_folder(spark, output, "state-pairs-roundtrip"))
     return _read_pairs_csv(spark, path)
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import words as W
+from basketry.operators.categories import business_categories
+from basketry.operators.keywords import keywords
+from basketry.session import stored
 from basketry.sources import tables
 from basketry.sources.stopwords import load_stopwords
 
@@ -37,3 +40,15 @@ def top_words_by_stars(spark: SparkSession, tables_dir: str, i: int = 10) -> Dat
 
 def approx_top_words(spark: SparkSession, tables_dir: str, i: int = 10, y: int = 2018) -> DataFrame:
     return W.approx_top_words(*_inputs(spark, tables_dir, "date", "text"), i=i, y=y)
+
+
+def category_keywords(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` words most typical of each category's reviews; each review counts once.
+
+    Words are counted per business before its categories come in, so a review
+    is never multiplied by them.
+    """
+    rv, stop = _inputs(spark, tables_dir, "review_id", "business_id", "text")
+    counts = W.token_rows(rv.dropDuplicates(["review_id"]), stop, ["business_id"]).groupBy("business_id", "word").count()
+    pieces = business_categories(tables.businesses(spark, tables_dir, "business_id", "categories"))
+    return keywords(stored(counts.withColumnRenamed("count", "n"), "business-words"), pieces, n)

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.operators.joins import broadcast_if_small
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -15,26 +17,35 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+def _replace(spark: SparkSession, source, target) -> None:
+    """Rename a file, over an existing one if there is one."""
+    gateway, jvm = spark.sparkContext._gateway, spark.sparkContext._jvm
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    how = gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), conf).rename(source, target, how)
+
+
 def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
-    """Write ``df`` as one headed CSV file ``<folder>/<file_name>``.
+    """Write ``df`` as one headed CSV file ``<folder>/<file_name>``, replacing that of an earlier run.
 
     The upstream plan stays parallel: ``repartition(1)`` adds one shuffle into
     the single writing task instead of collapsing the whole plan (as
     ``coalesce(1)`` would).  The folder is created when missing.  The part file
-    is renamed through the Hadoop file system, so this works on any store.
+    takes its name by one overwriting rename through the Hadoop file system,
+    so a failed run leaves the earlier file as it was.
     """
     spark = df.sparkSession
     staging = folder.rstrip("/") + f"/_{file_name}.{uuid.uuid4().hex[:12]}.staging"
     fs, staging_path, jvm = _hadoop_fs(spark, staging)
     target = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/" + file_name)
-    if fs.exists(target):
-        raise FileExistsError(f"{target.toString()} exists; choose a new output folder")
     df.repartition(1).write.option("header", True).csv(staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
     if parts:
-        fs.rename(parts[0], target)
+        _replace(spark, parts[0], target)
     else:
-        out = fs.create(target)
+        out = fs.create(target, True)
         out.write(bytearray((",".join(df.columns) + "\n").encode("utf-8")))
         out.close()
     fs.delete(staging_path, True)
@@ -62,8 +73,9 @@ def read_headed_lines(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("file")
         .agg(F.min_by("line", "row_id").alias("header"))
     )
+    # One row per file: lines stay where they are read.
     return (
-        raw.join(headers, "file", "left")
+        raw.join(broadcast_if_small(headers), "file", "left")
         .where(F.col("header").isNull() | (F.col("line") != F.col("header")))
         .select("file", "line")
     )
