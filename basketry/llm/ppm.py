@@ -24,7 +24,7 @@ from basketry.session import stored
 
 ORDER = 4
 #: Five-byte strings that every worker holds with their shares; the others are joined.
-STRINGS = 1 << 19
+STRINGS = 1 << 17
 #: Words that every worker holds with their counts; the others are joined.
 COMMON = 1 << 17
 _BLOCK = 1 << 22
@@ -222,7 +222,9 @@ def scored(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
 
     rare = others("rare", "times").join(words, "key").select("row", "times", (F.col("times") * F.log10(F.col("n") + 1)).alias("extra"), F.lit(0.0).alias("bytes"))
     unusual = others("strings", "string_times")
-    values = string_scores(unusual.select("key").distinct(), contexts)
+    # Only strings never seen in training go through the shorter contexts.
+    new = unusual.select("key").distinct().join(strings.select("key"), "key", "left_anti")
+    values = strings.select("key", "value").unionByName(string_scores(new, contexts))
     unusual = unusual.join(values, "key").select("row", F.lit(0).cast("long").alias("times"), F.lit(0.0).alias("extra"), (F.col("times") * F.col("value")).alias("bytes"))
     joined = rare.union(unusual).groupBy("row").agg(F.sum("times").alias("more"), F.sum("extra").alias("extra"), F.sum("bytes").alias("bytes"))
     floor = float(np.log10(tokens + kinds + 1))
