@@ -22,17 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.rolling import Rolling
-from basketry.llm.words import small_batches
 
 #: How byte-level BPE splits a text before merging, and the token that a text may spell out.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 #: Bytes hashed at a possible cut, and mean bytes between cuts.
-REACH, SPACING = 16, 2048
+REACH, SPACING = 16, 512
 #: Least and most characters of kept parts, and how many characters a worker keeps.
-SHORTEST, KEPT = 128, 4_000_000
+SHORTEST, KEPT = 64, 4_000_000
 #: No token spans a single space between two other characters and what stands before it.
 SAFE = re.compile(r"(?<=[^\s]) (?=[^\s])")
+#: White space of this length is encoded apart: the pattern can't match all of a much longer run.
+LONG_GAP = re.compile(r"\s{10000,}")
 
 
 class Encoder:
@@ -48,7 +49,14 @@ class Encoder:
         self.room = KEPT
 
     def plain(self, text: str) -> np.ndarray:
-        return np.array(self.model.encode(text, allowed_special="all"), np.int32)
+        ids, start = [], 0
+        for gap in LONG_GAP.finditer(text) if len(text) >= 10000 else ():
+            # As in the pattern, the last character belongs to what follows.
+            end = gap.end() - (gap.end() < len(text))
+            ids += self.model.encode(text[start:gap.start()], allowed_special="all")
+            ids += self.model._encode_single_piece(text[gap.start():end])
+            start = end
+        return np.array(ids + self.model.encode(text[start:], allowed_special="all"), np.int32)
 
     def part(self, text: str) -> np.ndarray:
         ids = self.seen.get(text)
@@ -84,7 +92,7 @@ class Encoder:
 def chunk_ends(text: str) -> list[int]:
     """Ends of the content-defined chunks of ``text``, in characters; the last is its length."""
     data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    if len(data) < 2 * SPACING:
+    if len(data) <= REACH:
         return [len(text)]
     hits = np.flatnonzero(Rolling(data).windows(REACH) % np.uint64(SPACING) == 0) + REACH
     starts = np.cumsum((data & 0xC0) != 0x80)
@@ -103,8 +111,6 @@ def encoded(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: st
     can read.  The tokens are those of the tokenizers library for the same
     vocabulary; the rank-based encoder is several times faster.
     """
-    small_batches(docs)
-
     @F.pandas_udf("array<int>")
     def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = encoder(tokenizer)

@@ -15,27 +15,28 @@ from basketry.session import stored
 
 #: Most labelled documents that the classifier is fitted on.
 LABELLED = 20_000
-#: Characters of a word's start and end that are its features.
-START, END = 4, 3
-#: A feature must occur in so many labelled texts, and in this share of those of some domain.
-LEAST, LEAST_SHARE = 5, 0.03
-#: A feature counts if its odds between two domains differ by this factor.
-DECISIVE = 8.0
+#: A word must occur in so many labelled texts, and its odds between two domains must differ by this factor.
+LEAST, DECISIVE = 5, 4.0
+#: So many texts, with the word as often as in all domains, are added to each domain's count.
+PRIOR = 3.0
 STEPS, CLOSE = 40, 1e-6
 
 
 def features(text: str | None) -> set[str]:
-    seen = set((text or "").lower().split())
-    return {w[:START] for w in seen} | {"$" + w[-END:] for w in seen}
+    """The distinct words of a text, in lower case."""
+    return set((text or "").lower().split())
 
 
-def fit_domains(docs: DataFrame, labels: DataFrame, domain: Column, id_col: str = "doc_id", text_col: str = "text") -> pd.DataFrame:
+def fit_domains(
+    docs: DataFrame, labels: DataFrame, domain: Column, id_col: str = "doc_id", text_col: str = "text",
+    decisive: float = DECISIVE, prior: float = PRIOR,
+) -> pd.DataFrame:
     """Log weights per feature and domain, from at most ``LABELLED`` labelled documents.
 
-    Equal texts count once, so that a text with many copies is no evidence.
-
-    The row named "" holds the logs of the domains' shares.  A feature's
-    weight is the log of the share of a domain's documents that have it.
+    Equal texts count once, as that with the smallest id, so that a text with
+    many copies is no evidence.  The row named "" holds the logs of the
+    domains' shares.  A word's weight says how much more of a domain's
+    documents have it than of all labelled ones.
     """
     known = labels.select(F.col(id_col).alias("_id"), domain.alias("domain")).where("domain is not null").orderBy(F.xxhash64("_id"), "_id", "domain").limit(LABELLED)
 
@@ -47,7 +48,8 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domain: Column, id_col: str
         for kind, seen in sums.items():
             yield pd.DataFrame({"feature": list(seen), "domain": kind, "n": list(seen.values())})
 
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(known), "_id").dropDuplicates(["text"]).select("text", "domain")
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).join(F.broadcast(known), "_id")
+    rows = rows.groupBy("text").agg(F.min_by("domain", F.struct("_id", "domain")).alias("domain"))
     counts = rows.mapInPandas(count, "feature string, domain string, n long").groupBy("feature", "domain").agg(F.sum("n").alias("count"))
     often = counts.groupBy("feature").agg(F.sum("count").alias("n"), F.collect_list(F.struct("domain", "count")).alias("by")).where((F.col("n") >= LEAST) | (F.col("feature") == ""))
     table = often.select("feature", F.explode("by").alias("x")).select("feature", "x.domain", "x.count").toPandas()
@@ -55,9 +57,9 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domain: Column, id_col: str
         return pd.DataFrame()
     wide = table.pivot(index="feature", columns="domain", values="count").fillna(0).sort_index(axis=1)
     sizes = wide.loc[""]
-    wide = wide[((wide / sizes) >= LEAST_SHARE).any(axis=1)]
-    logs = np.log((wide + 1) / (sizes + 1))
-    logs = logs[(logs.max(axis=1) - logs.min(axis=1) >= np.log(DECISIVE)) | (logs.index == "")]
+    usual = np.outer(wide.sum(axis=1), sizes / sizes.sum())
+    logs = np.log((wide + prior) / (usual + prior))
+    logs = logs[(logs.max(axis=1) - logs.min(axis=1) >= np.log(decisive)) | (logs.index == "")]
     logs.loc[""] = np.log(sizes / sizes.sum())
     return logs
 
@@ -104,22 +106,32 @@ def fit_rates(judged: DataFrame, targets: list[float]) -> Column:
     return rate
 
 
-def mixed(docs: DataFrame, labels: DataFrame, domain: Column, shares: dict[str, float], id_col: str = "doc_id", text_col: str = "text", out: str = "mix") -> DataFrame:
+def mixed(
+    docs: DataFrame, labels: DataFrame, domain: Column, shares: dict[str, float | None], id_col: str = "doc_id", text_col: str = "text", out: str = "mix",
+    decisive: float = DECISIVE, prior: float = PRIOR,
+) -> DataFrame:
     """``docs`` with one more column ``out``: ``n_tokens, posterior, rate, copies``.
 
     ``shares`` gives each domain's part of the present number of tokens; a
-    domain it leaves out keeps its total.  ``copies`` rounds the rate up or
+    domain it leaves out keeps its total.  A share of None asks to do without
+    the documents of a domain: its target is what the others seem to have of
+    it, as no document is quite sure not to belong.  ``copies`` rounds the rate up or
     down by a hash of the id, so that expected totals hold.  A null or empty
     text has no tokens and weighs nothing.  Without labels every rate is 1.
     """
-    weights = fit_domains(docs, labels, domain, id_col, text_col)
+    weights = fit_domains(docs, labels, domain, id_col, text_col, decisive, prior)
     if weights.empty:
         tokens = F.size(words(F.coalesce(F.col(text_col), F.lit("")))).cast("long")
         none = F.array().cast("array<double>")
         return docs.withColumn(out, F.struct(tokens.alias("n_tokens"), none.alias("posterior"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies")))
     judged = stored(posteriors(docs, weights, id_col, text_col), "mixing")
-    now = judged.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), *[F.coalesce(F.sum(F.col("n_tokens") * F.get("posterior", F.lit(d))), F.lit(0.0)) for d in range(len(weights.columns))]).first()
-    targets = [shares[d] * now[0] if d in shares else now[k + 1] for k, d in enumerate(weights.columns)]
+    total = lambda x: F.coalesce(F.sum(x), F.lit(0.0))
+    of = [F.col("n_tokens") * F.get("posterior", F.lit(k)) for k in range(len(weights.columns))]
+    # A domain's tokens in documents that more likely belong elsewhere.
+    apart = [F.when(F.get("posterior", F.lit(k)) < 0.5, x).otherwise(0.0) for k, x in enumerate(of)]
+    tokens, *now = judged.agg(F.coalesce(F.sum("n_tokens"), F.lit(0)), *map(total, of), *map(total, apart)).first()
+    share = {d: shares.get(d, now[k] / max(tokens, 1)) for k, d in enumerate(weights.columns)}
+    targets = [now[k + len(of)] if share[d] is None else share[d] * tokens for k, d in enumerate(weights.columns)]
     chance = F.pmod(F.xxhash64(F.lit("copies"), "id"), F.lit(1 << 20)) / F.lit(1 << 20)
     rated = judged.withColumn("rate", fit_rates(judged, targets)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
     columns = [F.col("_row").getField(c).alias(c) for c in docs.columns if c != out]

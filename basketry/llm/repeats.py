@@ -8,8 +8,9 @@ as needed to tell which are equal, most significant digit first:
    travels as one row.  Anchors that occur once end here.
 2. The second digit is the hash of all bytes under a run.  Runs that occur
    twice are repeats as a whole.
-3. Only runs whose anchor recurs in other surroundings are split into their
-   windows, whose own hashes are the last digit.
+3. Of the runs whose anchor recurs in other surroundings, those go on in which
+   it recurs with the bytes before or after it that every window has.
+4. Only these are split into their windows, whose own hashes are the last digit.
 """
 
 from __future__ import annotations
@@ -19,21 +20,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.rolling import Rolling
-from basketry.llm.words import small_batches
+from basketry.llm.words import byte_batches
 from basketry.session import stored
 
 WINDOW, ANCHOR = 200, 64
 _REACH = WINDOW - ANCHOR + 1
+#: A window holds at least so many bytes on one side of its anchor.
+_SIDE = (WINDOW - ANCHOR) // 2
 _PLACE = np.uint64((1 << 20) - 1)
 _PIECE = (1 << 20) - 2 * WINDOW
 
 
 def runs(data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """First window, number of windows, anchor hash and whole hash of the runs of a text."""
+    """First window, number of windows, anchor hash, whole hash, hashes to the left and right of the anchor, and last window with all the left side, of the runs of a text."""
     for a in range(0, len(data) - WINDOW + 1, _PIECE):
         piece = data[a:a + _PIECE + WINDOW - 1]
         n = len(piece) - WINDOW + 1
@@ -47,7 +51,11 @@ def runs(data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         anchor = (np.minimum(after[:n], before[_REACH - 1:_REACH - 1 + n]) & _PLACE).astype(np.int64)
         first = np.flatnonzero(np.diff(anchor, prepend=-1))
         size = np.diff(first, append=n)
-        yield first + a, size, hashes[anchor[first]].view(np.int64), rolling.stretches(first, first + size + WINDOW - 1).view(np.int64)
+        whole, at = rolling.stretches(first, first + size + WINDOW - 1), anchor[first]
+        # Next to the end of a text a side is too short for any window: it is like no other.
+        left = np.where(at >= _SIDE, rolling.stretches(np.maximum(at - _SIDE, 0), at + ANCHOR), whole)
+        right = np.where(at + ANCHOR + _SIDE <= len(piece), rolling.stretches(at, np.minimum(at + ANCHOR + _SIDE, len(piece))), whole)
+        yield first + a, size, *[x.view(np.int64) for x in (hashes[at], whole, left, right)], np.clip(at - _SIDE - first, 0, size - 1)
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -66,6 +74,79 @@ def _removed(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[i
 
 _RESULT = "n_bytes long, n_removed long, removed array<array<long>>, kept_sha256 string"
 
+#: Places in the filters for anchors and documents, whatever the size of the corpus.
+SLOTS = 1 << 27
+
+
+def _filter(keys: DataFrame) -> Broadcast:
+    """A bit for every 64-bit ``key`` modulo ``SLOTS``, 16 MB that every worker holds.
+
+    A full filter lets more rows through to the exact joins that follow.
+    """
+    slot = F.pmod("key", F.lit(SLOTS))
+    parts = keys.groupBy(F.shiftright(slot, 15).alias("part")).agg(F.bitmap_construct_agg(slot % 32768).alias("bits"))
+    out = np.zeros((SLOTS // 32768, 4096), np.uint8)
+    for part, bits in parts.toLocalIterator():
+        out[part] = np.frombuffer(bits, np.uint8)
+    return keys.sparkSession.sparkContext.broadcast(out.ravel())
+
+
+def _passed(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = keys % SLOTS
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+
+
+def _runs_of(text: str | None) -> list[np.ndarray]:
+    none = (np.zeros(0, np.int64),) * 7
+    return [np.concatenate(x) for x in zip(none, *runs(_bytes(text)))]
+
+
+def _repeated_runs(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every document's size and digest, and the runs in it that are repeats or may hold some.
+
+    The runs say whether they are repeated as a whole (``full``), and whether
+    their anchor also stands in other surroundings (``open``).
+    """
+    @F.pandas_udf("array<long>")
+    def anchors(texts: pd.Series) -> pd.Series:
+        return pd.Series([_runs_of(t)[2] for t in texts])
+
+    again = keyed.select(F.explode(anchors("text")).alias("key")).groupBy("key").count().where("count > 1")
+    again = stored(again.select("key"), "repeated-anchors")
+    known = _filter(again)
+
+    @F.pandas_udf("n_bytes long, kept_sha256 string, a array<int>, n array<int>, h array<long>, whole array<long>, left array<long>, right array<long>, middle array<int>")
+    def find(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            data, found = _bytes(text), _runs_of(text)
+            held = _passed(known.value, found[2])
+            rows.append((len(data), hashlib.sha256(data.tobytes()).hexdigest(), *[x[held] for x in found]))
+        return pd.DataFrame(rows, columns=["n_bytes", "kept_sha256", "a", "n", "h", "whole", "left", "right", "middle"])
+
+    sizes = stored(keyed.select("id", "doc", find("text").alias("r")).select("id", "doc", "r.*"), "text-runs")
+    live = sizes.select("doc", F.explode(F.arrays_zip("a", "n", "h", "whole", "left", "right", "middle")).alias("r")).select("doc", "r.*")
+    live = stored(live.join(again.withColumnRenamed("key", "h"), "h", "left_semi"), "live-runs")
+    kinds = live.groupBy("h", "whole").agg(F.count("*").alias("times"), F.min("doc").alias("first"))
+    mixed = kinds.groupBy("h").agg(F.count("*").alias("n"), F.min("times").alias("least")).where("n > 1 and least = 1").select("h", F.lit(True).alias("open"))
+    marked = live.join(kinds.join(mixed, "h", "left"), ["h", "whole"]).select(
+        "doc", "a", "n", "left", "right", "middle", (F.col("times") > 1).alias("full"),
+        (F.col("open").isNotNull() & ((F.col("times") == 1) | (F.col("doc") == F.col("first")))).alias("open"),
+    ).where("full or open")
+    marked = stored(marked, "open-runs")
+    # Runs repeated as a whole have one in ``open`` only, so sides are counted per kind of run.
+    sides = live.select("h", "whole", "left", "right").distinct().select(F.explode(F.array_distinct(F.array("left", "right"))).alias("side"))
+    sides = sides.groupBy("side").count().where("count > 1").select("side", F.lit(True).alias("held"))
+    for side in ("left", "right"):
+        marked = marked.join(sides.select(F.col("side").alias(side), F.col("held").alias(f"{side}_held")), side, "left")
+    # Only windows with a side that recurs are split: those up to the middle have the left one, those from it on the right one.
+    first = F.when(F.col("left_held").isNotNull(), F.lit(0)).otherwise(F.col("middle"))
+    last = F.when(F.col("right_held").isNotNull(), F.col("n") - 1).otherwise(F.col("middle"))
+    whole = marked.where("full").select("doc", "a", "n", F.lit(True).alias("full"), F.lit(False).alias("open"))
+    part = marked.where("open and (left_held or right_held)").select("doc", (F.col("a") + first).alias("a"), (last - first + 1).alias("n"), F.lit(False).alias("full"), F.lit(True).alias("open"))
+    marked = whole.union(part).distinct()
+    return sizes, stored(marked.groupBy("doc").agg(F.collect_list(F.struct("a", "n", "full", "open")).alias("runs")), "marked-runs")
+
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_bytes, n_removed, removed, kept_sha256`` for every row.
@@ -75,64 +156,64 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     places go.  ``kept_sha256`` is the digest of the bytes left.  Null counts
     as the empty text; repeated rows are copies of each other.
 
-    Text is moved once, and once more only for documents with windows of the
-    third pass.  A passage in very many documents is summed before it moves.
+    Of most documents only hashes move.  Text moves for those with repeated
+    runs, and again for those with windows of the third pass.  A passage in
+    very many documents is summed before it moves.
     """
-    small_batches(docs)
-
-    @F.pandas_udf("a array<int>, n array<int>, h array<long>, whole array<long>")
-    def find(texts: pd.Series) -> pd.DataFrame:
-        none = (np.zeros(0, np.int64),) * 4
-        found = [[np.concatenate(x) for x in zip(none, *runs(_bytes(t)))] for t in texts]
-        return pd.DataFrame(found, columns=["a", "n", "h", "whole"])
-
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("doc"))
-    found = keyed.select("doc", find("text").alias("r")).select("doc", F.explode(F.arrays_zip("r.a", "r.n", "r.h", "r.whole")).alias("r"))
-    every = stored(found.select("doc", "r.*"), "text-runs")
-    again = every.groupBy("h").count().where("count > 1").select("h")
-    live = stored(every.join(again, "h", "left_semi"), "live-runs")
-    kinds = live.groupBy("h", "whole").agg(F.count("*").alias("times"), F.min("doc").alias("first"))
-    mixed = kinds.groupBy("h").agg(F.count("*").alias("n"), F.min("times").alias("least")).where("n > 1 and least = 1").select("h", F.lit(True).alias("open"))
-    marked = live.join(kinds.join(mixed, "h", "left"), ["h", "whole"]).select(
-        "doc", "a", "n", (F.col("times") > 1).alias("full"),
-        (F.col("open").isNotNull() & ((F.col("times") == 1) | (F.col("doc") == F.col("first")))).alias("open"),
-    ).where("full or open").distinct()
-    of_doc = marked.groupBy("doc").agg(F.collect_list(F.struct("a", "n", "full", "open")).alias("runs"))
-
-    @F.pandas_udf(_RESULT + ", a array<int>, n array<int>, w array<long>, p array<int>")
-    def resolve(texts: pd.Series, a: pd.Series, n: pd.Series, full: pd.Series, split: pd.Series) -> pd.DataFrame:
-        out = []
-        for text, *rows in zip(texts, a, n, full, split):
-            data = _bytes(text)
-            start, size, whole, parted = (np.asarray(x if x is not None else [], kind) for x, kind in zip(rows, (int, int, bool, bool)))
-            marks, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for x, m in zip(start[parted], size[parted]):
-                marks.append(Rolling(data[x:x + m + WINDOW - 1]).windows(WINDOW).view(np.int64))
-                places.append(np.arange(x, x + m))
-            gone = _removed(data, start[whole], size[whole])
-            out.append((len(data), *gone, start[whole], size[whole], np.concatenate(marks), np.concatenate(places)))
-        return pd.DataFrame(out, columns=["n_bytes", "n_removed", "removed", "kept_sha256", "a", "n", "w", "p"])
-
-    fields = [F.col(f"runs.{c}") for c in ("a", "n", "full", "open")]
-    joined = keyed.join(of_doc, "doc", "left").select("id", "text", resolve("text", *fields).alias("x"))
-    first = stored(joined.select(
-        F.monotonically_increasing_id().alias("row"), "id", F.when(F.size("x.p") > 0, F.col("text")).alias("text"), "x.*"
-    ), "resolved-runs")
-    windows = first.select("row", F.explode(F.arrays_zip("w", "p")).alias("w")).select("row", "w.*")
-    twice = windows.groupBy("w").count().where("count > 1").select("w")
-    hits = windows.join(twice, "w", "left_semi").groupBy("row").agg(F.collect_list("p").alias("p"))
-
-    @F.pandas_udf(_RESULT)
-    def finish(texts: pd.Series, a: pd.Series, n: pd.Series, p: pd.Series) -> pd.DataFrame:
-        out = []
-        for text, starts, sizes, single in zip(texts, a, n, p):
-            data = _bytes(text)
-            starts, sizes = np.concatenate([starts, single]).astype(np.int64), np.concatenate([sizes, np.ones(len(single))]).astype(np.int64)
-            out.append((len(data), *_removed(data, starts, sizes)))
-        return pd.DataFrame(out, columns=["n_bytes", "n_removed", "removed", "kept_sha256"])
-
-    columns = ["id", "n_bytes", "n_removed", "removed", "kept_sha256"]
-    more = first.where("text is not null").select("row", "id", "text", "a", "n").join(hits, "row")
-    more = more.select("row", "id", finish("text", "a", "n", "p").alias("x")).select("row", "id", "x.*")
+    with byte_batches(docs.sparkSession):
+        sizes, of_doc = _repeated_runs(keyed)
+        touched = _filter(of_doc.select(F.col("doc").alias("key")))
+
+        @F.pandas_udf("boolean")
+        def has_runs(doc: pd.Series) -> pd.Series:
+            return pd.Series(_passed(touched.value, doc.to_numpy()))
+
+        @F.pandas_udf(_RESULT + ", a array<int>, n array<int>, w array<long>, p array<int>")
+        def resolve(texts: pd.Series, a: pd.Series, n: pd.Series, full: pd.Series, split: pd.Series) -> pd.DataFrame:
+            out = []
+            for text, *rows in zip(texts, a, n, full, split):
+                data = _bytes(text)
+                start, size, whole, parted = (np.asarray(x if x is not None else [], kind) for x, kind in zip(rows, (int, int, bool, bool)))
+                marks, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                for x, m in zip(start[parted], size[parted]):
+                    marks.append(Rolling(data[x:x + m + WINDOW - 1]).windows(WINDOW).view(np.int64))
+                    places.append(np.arange(x, x + m))
+                gone = _removed(data, start[whole], size[whole])
+                out.append((len(data), *gone, start[whole], size[whole], np.concatenate(marks), np.concatenate(places)))
+            return pd.DataFrame(out, columns=["n_bytes", "n_removed", "removed", "kept_sha256", "a", "n", "w", "p"])
+
+        fields = [F.col(f"runs.{c}") for c in ("a", "n", "full", "open")]
+        joined = keyed.where(has_runs("doc")).join(of_doc, "doc").select("id", "text", resolve("text", *fields).alias("x"))
+        first = stored(joined.select(
+            F.monotonically_increasing_id().alias("row"), "id", F.when(F.size("x.p") > 0, F.col("text")).alias("text"), "x.*"
+        ), "resolved-runs")
+        windows = first.select("row", F.explode(F.arrays_zip("w", "p")).alias("w")).select("row", "w.*")
+        twice = stored(windows.groupBy("w").count().where("count > 1").select("w"), "repeated-windows")
+        known = _filter(twice.select(F.col("w").alias("key")))
+
+        @F.pandas_udf("array<struct<w:long,p:int>>")
+        def held(w: pd.Series, p: pd.Series) -> pd.Series:
+            kept = [_passed(known.value, x) for x in w]
+            return pd.Series([list(zip(x[k].tolist(), y[k].tolist())) for x, y, k in zip(w, p, kept)])
+
+        likely = first.where("size(p) > 0").select("row", F.explode(held("w", "p")).alias("w")).select("row", "w.*")
+        hits = likely.join(twice, "w", "left_semi").groupBy("row").agg(F.collect_list("p").alias("p"))
+
+        @F.pandas_udf(_RESULT)
+        def finish(texts: pd.Series, a: pd.Series, n: pd.Series, p: pd.Series) -> pd.DataFrame:
+            out = []
+            for text, starts, sizes, single in zip(texts, a, n, p):
+                data = _bytes(text)
+                starts, sizes = np.concatenate([starts, single]).astype(np.int64), np.concatenate([sizes, np.ones(len(single))]).astype(np.int64)
+                out.append((len(data), *_removed(data, starts, sizes)))
+            return pd.DataFrame(out, columns=["n_bytes", "n_removed", "removed", "kept_sha256"])
+
+        columns = ["id", "n_bytes", "n_removed", "removed", "kept_sha256"]
+        more = first.where("text is not null").select("row", "id", "text", "a", "n").join(hits, "row")
+        more = stored(more.select("row", "id", finish("text", "a", "n", "p").alias("x")).select("row", "id", "x.*"), "finished-runs")
     rest = first.select("row", *columns).join(more.select("row"), "row", "left_anti")
-    return rest.select(columns).unionByName(more.select(columns))
+    whole = sizes.join(of_doc.select("doc"), "doc", "left_anti").select(
+        "id", "n_bytes", F.lit(0).cast("long").alias("n_removed"), F.array().cast("array<array<long>>").alias("removed"), "kept_sha256"
+    )
+    return whole.unionByName(rest.select(columns)).unionByName(more.select(columns))

@@ -19,8 +19,8 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 CLASSES = (("entropy_hex", r"^[0-9a-fA-F]+$", "0123456789abcdefABCDEF", 3.0),
            ("entropy_base64", r"[0-9]", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.7))
 WINDOW = 20
-#: Whole strings that are no secrets: UUIDs, one character repeated, paths of plain words.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^(.)\1*$", r"^[A-Za-z]+([/_=-]+[A-Za-z]+)*[/_=-]*[0-9]{0,4}$")
+#: Whole strings that are no secrets: UUIDs, one character repeated, paths and names made of words in one case or capitalised.
+ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^(.)\1*$", r"^(?:[/_=-]*+(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+))++[/_=-]*+[0-9]{0,4}$")
 #: Words by which a stretch of high entropy names itself a placeholder.
 PLACEHOLDER = r"(?i)example|placeholder|changeme|x{6}"
 KINDS = [k for k, *_ in KNOWN] + [k for k, *_ in CLASSES]
@@ -112,7 +112,11 @@ def secret_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     candidate strings, outside the known spans, whose sliding-window entropy is
     high for their character class, unless the allow-list names the string or
     the stretch a placeholder.  A null text counts as empty; rows are never moved.
+    Columns of ``docs`` named ``known`` or ``dense`` are replaced, all others stay.
     """
+    left = "_left"
+    while left in docs.columns:
+        left += "_"
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = []
     for k, (_, pattern, group, least) in enumerate(KNOWN):
@@ -124,14 +128,14 @@ def secret_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     step = docs.withColumn("known", F.array_sort(F.concat(*known)))
     allowed = lambda s: F.greatest(*[s["value"].rlike(p) for p in ALLOWED])
     parts = F.flatten(F.transform(_matches(text, CANDIDATE, CANDIDATE, -1), lambda s: _outside(s, F.col("known"))))
-    step = step.withColumn("_left", F.filter(parts, lambda s: ~allowed(s)))
+    step = step.withColumn(left, F.filter(parts, lambda s: ~allowed(s)))
     is_hex = lambda s: s["value"].rlike(CLASSES[0][1])
     narrowed = [
-        _stretches(F.filter("_left", is_hex), len(KNOWN), *CLASSES[0][2:]),
-        _stretches(F.filter("_left", lambda s: s["value"].rlike(CLASSES[1][1]) & ~is_hex(s)), len(KNOWN) + 1, *CLASSES[1][2:]),
+        _stretches(F.filter(left, is_hex), len(KNOWN), *CLASSES[0][2:]),
+        _stretches(F.filter(left, lambda s: s["value"].rlike(CLASSES[1][1]) & ~is_hex(s)), len(KNOWN) + 1, *CLASSES[1][2:]),
     ]
     dense = F.filter(F.concat(*narrowed), lambda s: ~s["value"].rlike(PLACEHOLDER))
-    return step.withColumn("dense", dense).drop("_left")
+    return step.withColumn("dense", dense).drop(left)
 
 
 def spans_text(spans: Column) -> Column:

@@ -40,8 +40,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def domain_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The mix without toxic tokens: clean documents have a rate near 1 and stay, toxic ones near 0 and go."""
-    mix = mixing.mixed(docs, read_table(spark, tables_dir, "labels"), F.expr(TOXIC), {"toxic": 0.0}, out="_mix")
+    """The mix without toxic documents: each document is in it once or not at all, as its rate rounds.
+
+    Only words that are telling by themselves count, so no document goes for its topic.
+    """
+    mix = mixing.mixed(docs, read_table(spark, tables_dir, "labels"), F.expr(TOXIC), {"toxic": None}, out="_mix", decisive=8.0, prior=10.0)
     return mix.where("_mix.rate >= 0.5").select(docs.columns)
 
 
