@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import reviews as R
+from basketry.operators import shifts
 from basketry.operators import sketches as S
 from basketry.operators import words as W
 from basketry.plans.common import materialise, output_folder, write_split
@@ -39,6 +40,11 @@ def star_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.star_histogram(tables.reviews(spark, tables_dir, "stars"))
 
 
+def rating_shifts(spark: SparkSession, tables_dir: str, m: int = 10) -> DataFrame:
+    """The day on which each business's partner ratings changed most, ``m`` ratings or more on either side."""
+    return shifts.rating_shifts(tables.partner_reviews(spark, tables_dir, "review_id", "business_id", "date", "stars"), m)
+
+
 def user_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.user_review_counts(tables.reviews(spark, tables_dir, "user_id", "business_id"))
 

@@ -30,6 +30,11 @@ def reviews(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return read_table(spark, folder, "review_rows", list(columns) or None)
 
 
+def partner_reviews(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Reviews collected by partners, in the columns of review_rows."""
+    return read_table(spark, folder, "partner_review_rows", list(columns) or None)
+
+
 def businesses(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return read_table(spark, folder, "business_rows", list(columns) or None)
 
