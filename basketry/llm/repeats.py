@@ -16,7 +16,6 @@ as needed to tell which are equal, most significant digit first:
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,28 +33,70 @@ _REACH = WINDOW - ANCHOR + 1
 _SIDE = (WINDOW - ANCHOR) // 2
 _PLACE = np.uint64((1 << 20) - 1)
 _PIECE = (1 << 20) - 2 * WINDOW
+#: Bytes of short texts that are hashed together.
+_BLOCK = 1 << 16
 
 
-def runs(data: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """First window, number of windows, anchor hash, whole hash, hashes to the left and right of the anchor, and last window with all the left side, of the runs of a text."""
-    for a in range(0, len(data) - WINDOW + 1, _PIECE):
-        piece = data[a:a + _PIECE + WINDOW - 1]
-        n = len(piece) - WINDOW + 1
-        rolling = Rolling(piece)
-        hashes = rolling.windows(ANCHOR)
-        keys = np.full(-(-len(hashes) // _REACH) * _REACH, ~np.uint64(0))
-        keys[: len(hashes)] = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64)
-        rows = keys.reshape(-1, _REACH)
-        before = np.minimum.accumulate(rows, axis=1).ravel()
-        after = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
-        anchor = (np.minimum(after[:n], before[_REACH - 1:_REACH - 1 + n]) & _PLACE).astype(np.int64)
-        first = np.flatnonzero(np.diff(anchor, prepend=-1))
-        size = np.diff(first, append=n)
-        whole, at = rolling.stretches(first, first + size + WINDOW - 1), anchor[first]
-        # Next to the end of a text a side is too short for any window: it is like no other.
-        left = np.where(at >= _SIDE, rolling.stretches(np.maximum(at - _SIDE, 0), at + ANCHOR), whole)
-        right = np.where(at + ANCHOR + _SIDE <= len(piece), rolling.stretches(at, np.minimum(at + ANCHOR + _SIDE, len(piece))), whole)
-        yield first + a, size, *[x.view(np.int64) for x in (hashes[at], whole, left, right)], np.clip(at - _SIDE - first, 0, size - 1)
+def _block_runs(pieces: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The runs of several pieces of text, hashed as one array; none reaches from one piece into the next.
+
+    Piece, first window in it, number of windows, anchor hash, whole hash,
+    hashes to the left and right of the anchor, and last window with all the
+    left side.
+    """
+    data, ends = np.concatenate(pieces), np.cumsum([len(p) for p in pieces])
+    n = len(data) - WINDOW + 1
+    rolling = Rolling(data)
+    hashes = rolling.windows(ANCHOR)
+    keys = np.full(-(-len(hashes) // _REACH) * _REACH, ~np.uint64(0))
+    keys[: len(hashes)] = hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64)
+    rows = keys.reshape(-1, _REACH)
+    before = np.minimum.accumulate(rows, axis=1).ravel()
+    after = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    anchor = (np.minimum(after[:n], before[_REACH - 1:_REACH - 1 + n]) & _PLACE).astype(np.int64)
+    for end in ends[:-1]:
+        anchor[end - WINDOW + 1:end] = -1
+    first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
+    size, inside = np.diff(first, append=n), anchor[first] >= 0
+    first, size = first[inside], size[inside]
+    whole, at = rolling.stretches(first, first + size + WINDOW - 1), anchor[first]
+    piece = np.searchsorted(ends, first, "right")
+    start, end = np.concatenate([[0], ends])[piece], ends[piece]
+    # Next to the end of a text a side is too short for any window: it is like no other.
+    left = np.where(at - _SIDE >= start, rolling.stretches(np.maximum(at - _SIDE, 0), at + ANCHOR), whole)
+    right = np.where(at + ANCHOR + _SIDE <= end, rolling.stretches(at, np.minimum(at + ANCHOR + _SIDE, len(data))), whole)
+    return piece, first - start, size, *[x.view(np.int64) for x in (hashes[at], whole, left, right)], np.clip(at - _SIDE - first, 0, size - 1)
+
+
+def runs(texts: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """The runs of many texts: number of the text, then the columns of ``_block_runs``, by text and place.
+
+    Short texts are hashed together, long ones in overlapping pieces.
+    """
+    found, block, held = [(np.zeros(0, np.int64),) * 8], [], 0
+
+    def finish() -> None:
+        piece, first, *rest = _block_runs([data for _, _, data in block])
+        text, offset = (np.array([b[k] for b in block])[piece] for k in (0, 1))
+        found.append((text, first + offset, *rest))
+
+    for text, data in enumerate(texts):
+        for a in range(0, len(data) - WINDOW + 1, _PIECE):
+            part = data[a:a + _PIECE + WINDOW - 1]
+            if block and held + len(part) > _BLOCK:
+                finish()
+                block, held = [], 0
+            block.append((text, a, part))
+            held += len(part)
+    if block:
+        finish()
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _by_text(of: np.ndarray, n: int, *columns: np.ndarray) -> list[list[np.ndarray]]:
+    """Every column cut into the parts of ``n`` texts."""
+    cuts = np.searchsorted(of, np.arange(n + 1)).tolist()
+    return [[x[i:j] for i, j in zip(cuts, cuts[1:])] for x in columns]
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -96,11 +137,6 @@ def _passed(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
 
 
-def _runs_of(text: str | None) -> list[np.ndarray]:
-    none = (np.zeros(0, np.int64),) * 7
-    return [np.concatenate(x) for x in zip(none, *runs(_bytes(text)))]
-
-
 def _repeated_runs(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every document's size and digest, and the runs in it that are repeats or may hold some.
 
@@ -109,7 +145,8 @@ def _repeated_runs(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     @F.pandas_udf("array<long>")
     def anchors(texts: pd.Series) -> pd.Series:
-        return pd.Series([_runs_of(t)[2] for t in texts])
+        of, _, _, anchor, *_ = runs([_bytes(t) for t in texts])
+        return pd.Series(_by_text(of, len(texts), anchor)[0])
 
     again = keyed.select(F.explode(anchors("text")).alias("key")).groupBy("key").count().where("count > 1")
     again = stored(again.select("key"), "repeated-anchors")
@@ -117,12 +154,12 @@ def _repeated_runs(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     @F.pandas_udf("n_bytes long, kept_sha256 string, a array<int>, n array<int>, h array<long>, whole array<long>, left array<long>, right array<long>, middle array<int>")
     def find(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            data, found = _bytes(text), _runs_of(text)
-            held = _passed(known.value, found[2])
-            rows.append((len(data), hashlib.sha256(data.tobytes()).hexdigest(), *[x[held] for x in found]))
-        return pd.DataFrame(rows, columns=["n_bytes", "kept_sha256", "a", "n", "h", "whole", "left", "right", "middle"])
+        data = [_bytes(t) for t in texts]
+        of, *found = runs(data)
+        held = _passed(known.value, found[2])
+        found = _by_text(of[held], len(data), *[x[held] for x in found])
+        names = ["n_bytes", "kept_sha256", "a", "n", "h", "whole", "left", "right", "middle"]
+        return pd.DataFrame(dict(zip(names, [[len(d) for d in data], [hashlib.sha256(d).hexdigest() for d in data], *found])))
 
     sizes = stored(keyed.select("id", "doc", find("text").alias("r")).select("id", "doc", "r.*"), "text-runs")
     live = sizes.select("doc", F.explode(F.arrays_zip("a", "n", "h", "whole", "left", "right", "middle")).alias("r")).select("doc", "r.*")
@@ -175,12 +212,14 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for text, *rows in zip(texts, a, n, full, split):
                 data = _bytes(text)
                 start, size, whole, parted = (np.asarray(x if x is not None else [], kind) for x, kind in zip(rows, (int, int, bool, bool)))
-                marks, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-                for x, m in zip(start[parted], size[parted]):
-                    marks.append(Rolling(data[x:x + m + WINDOW - 1]).windows(WINDOW).view(np.int64))
-                    places.append(np.arange(x, x + m))
+                marks = places = np.zeros(0, np.int64)
+                if parted.any():
+                    x, m = start[parted], size[parted]
+                    places = np.repeat(x - np.cumsum(m) + m, m) + np.arange(m.sum())
+                    low = x.min()
+                    marks = Rolling(data[low:places.max() + WINDOW]).windows(WINDOW).view(np.int64)[places - low]
                 gone = _removed(data, start[whole], size[whole])
-                out.append((len(data), *gone, start[whole], size[whole], np.concatenate(marks), np.concatenate(places)))
+                out.append((len(data), *gone, start[whole], size[whole], marks, places))
             return pd.DataFrame(out, columns=["n_bytes", "n_removed", "removed", "kept_sha256", "a", "n", "w", "p"])
 
         fields = [F.col(f"runs.{c}") for c in ("a", "n", "full", "open")]
