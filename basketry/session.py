@@ -11,10 +11,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# The folder behind each table that ``stored`` has written.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def local_session(
@@ -97,16 +100,35 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def hadoop_fs(spark: SparkSession, path: str):
+    """The file system that holds ``path``, the path as its object, and the JVM."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
     Cuts the lineage like a checkpoint, but in compressed columns, so later
     steps read only the columns they use and survive the loss of an executor.
+    The files go when the application ends, or with :func:`discard`; write a
+    result elsewhere to keep it.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    fs, folder, _ = hadoop_fs(spark, path)
+    fs.deleteOnExit(folder)
+    table = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table that :func:`stored` returned, when nothing will read them any more."""
+    fs, folder, _ = hadoop_fs(table.sparkSession, _FOLDERS.pop(table))
+    fs.delete(folder, True)
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:

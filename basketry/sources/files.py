@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.joins import broadcast_if_small
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf), p, jvm
+from basketry.session import hadoop_fs
 
 
 def _replace(spark: SparkSession, source, target) -> None:
@@ -27,6 +21,24 @@ def _replace(spark: SparkSession, source, target) -> None:
     jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), conf).rename(source, target, how)
 
 
+def swap_folder(spark: SparkSession, new: str, target: str) -> str:
+    """Put the folder ``new`` in the place of ``target``, and return where the earlier one now stands.
+
+    Only names change.  The earlier folder stays beside the new one until its
+    owner removes it, and takes its old name again if the new one can't.
+    """
+    fs, place, jvm = hadoop_fs(spark, target)
+    path = jvm.org.apache.hadoop.fs.Path
+    before = f"{target.rstrip('/')}.before-{uuid.uuid4().hex[:12]}"
+    if not fs.rename(place, path(before)):
+        raise OSError(f"cannot rename {target}")
+    if not fs.rename(path(new), place):
+        fs.rename(path(before), place)
+        raise OSError(f"cannot rename {new} to {target}")
+    spark.catalog.refreshByPath(target)
+    return before
+
+
 def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     """Write ``df`` as one headed CSV file ``<folder>/<file_name>``, replacing that of an earlier run.
 
@@ -38,7 +50,7 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     """
     spark = df.sparkSession
     staging = folder.rstrip("/") + f"/_{file_name}.{uuid.uuid4().hex[:12]}.staging"
-    fs, staging_path, jvm = _hadoop_fs(spark, staging)
+    fs, staging_path, jvm = hadoop_fs(spark, staging)
     target = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/" + file_name)
     df.repartition(1).write.option("header", True).csv(staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
@@ -102,13 +114,13 @@ def write_json(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system Spark can reach."""
-    fs, p, _ = _hadoop_fs(spark, path)
+    fs, p, _ = hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path``; empty when it does not exist."""
-    fs, p, _ = _hadoop_fs(spark, path)
+    fs, p, _ = hadoop_fs(spark, path)
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]

@@ -22,14 +22,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketry.functions.dates import year_of, year_prefix_matches
 from basketry.operators import categories as C
-from basketry.operators.upsert import REVIEW_TABLE_COLUMNS, as_utc, latest_lines, upsert_reviews
+from basketry.operators.upsert import REVIEW_TABLE_COLUMNS, as_utc, latest_lines
 from basketry.operators.words import token_rows
 from basketry.session import run_folder
 from basketry.sources import review_json as RJ
-from basketry.sources.files import list_names, path_exists
+from basketry.sources.files import path_exists
 from basketry.sources import tables
 from basketry.sources.stopwords import load_stopwords
-from basketry.streaming.sinks import batch_writer, latest_rows, read_batches, write_batch
+from basketry.streaming.sinks import BATCH_COLUMN, batch_writer, complete_versions, latest_rows, numbers, read_batches, write_batch
 from basketry.streaming.sources import stream_table
 
 
@@ -69,7 +69,7 @@ def start_reviews_per_year(
     counts = rv.where(F.col("date").isNotNull()).groupBy(year_of("date").alias("year")).agg(
         F.count("*").alias("n_reviews")
     )
-    return _start(counts, batch_writer(os.path.join(output, "counts")), checkpoint, "update", available_now, interval)
+    return _start(counts, batch_writer(os.path.join(output, "counts"), ["year"]), checkpoint, "update", available_now, interval)
 
 
 def reviews_per_year_view(spark: SparkSession, output: str) -> DataFrame:
@@ -90,7 +90,7 @@ def start_word_counts(
     stop = load_stopwords(tables.stopword_lines(spark, tables_dir))
     of_year = rv.where(year_prefix_matches("date", y)).select("text")
     counts = token_rows(of_year, stop).groupBy("word").agg(F.count("*").alias("n"))
-    return _start(counts, batch_writer(os.path.join(output, "counts")), checkpoint, "update", available_now, interval)
+    return _start(counts, batch_writer(os.path.join(output, "counts"), ["word"]), checkpoint, "update", available_now, interval)
 
 
 def word_counts_view(spark: SparkSession, output: str) -> DataFrame:
@@ -114,7 +114,7 @@ def start_category_avg_stars(
     agg = pairs.groupBy("category").agg(
         F.count("stars").alias("n_reviews"), F.sum("stars").cast("double").alias("sum_stars")
     )
-    return _start(agg, batch_writer(os.path.join(output, "sums")), checkpoint, "update", available_now, interval)
+    return _start(agg, batch_writer(os.path.join(output, "sums"), ["category"]), checkpoint, "update", available_now, interval)
 
 
 def category_avg_stars_view(spark: SparkSession, output: str) -> DataFrame:
@@ -139,7 +139,7 @@ def start_active_users(
 ) -> StreamingQuery:
     rv = stream_table(spark, tables_dir, "review_rows", max_files_per_trigger)
     counts = rv.groupBy("user_id").agg(F.count("*").alias("n_reviews"))
-    return _start(counts, batch_writer(os.path.join(output, "counts")), checkpoint, "update", available_now, interval)
+    return _start(counts, batch_writer(os.path.join(output, "counts"), ["user_id"]), checkpoint, "update", available_now, interval)
 
 
 def active_users_view(spark: SparkSession, output: str, m: int = 10) -> DataFrame:
@@ -171,7 +171,7 @@ def start_windowed_review_counts(
         midnight(F.col("w.end")).alias("day_end"),
         "n_reviews",
     )
-    return _start(flat, batch_writer(os.path.join(output, "counts")), checkpoint, "update", available_now, interval)
+    return _start(flat, batch_writer(os.path.join(output, "counts"), ["day_start", "day_end"]), checkpoint, "update", available_now, interval)
 
 
 def windowed_review_counts_view(spark: SparkSession, output: str) -> DataFrame:
@@ -251,54 +251,66 @@ def stream_review_ingest(spark, tables_dir, output=None, checkpoint=None, max_fi
     return review_ingest_view(spark, out)
 
 
-def _upsert_batch(output: str):
+# Batches of changes from one merge into the review table to the next.
+MERGE_EVERY = 20
+
+
+def _upsert_batch(tables_dir: str, output: str, merge_every: int):
     def write(lines: DataFrame, batch_id: int) -> None:
         good, _ = RJ.parse_review_lines(lines)
         write_batch(latest_lines(good), os.path.join(output, "changes"), batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            compact_review_upsert(lines.sparkSession, tables_dir, output)
 
     return write
 
 
 def start_review_upsert(
-    spark, tables_dir, output, checkpoint, max_files_per_trigger=None, available_now=True, interval=None
+    spark, tables_dir, output, checkpoint, max_files_per_trigger=None, available_now=True, interval=None, merge_every=MERGE_EVERY
 ) -> StreamingQuery:
-    """Each batch's winning change per review is appended to ``<output>/changes``."""
+    """Each batch's winning change per review is appended to ``<output>/changes``.
+
+    Every ``merge_every`` batches the changes are merged into the table; the view has all of them at any time.
+    """
     lines = stream_table(spark, tables_dir, "review_json_lines", max_files_per_trigger)
-    return _start(lines, _upsert_batch(output), checkpoint, "append", available_now, interval)
+    return _start(lines, _upsert_batch(tables_dir, output, merge_every), checkpoint, "append", available_now, interval)
 
 
 def _compacted_versions(spark: SparkSession, output: str) -> list[int]:
-    folder = os.path.join(output, "table")
-    done = [
-        n for n in list_names(spark, folder)
-        if n.startswith("upto=") and path_exists(spark, os.path.join(folder, n, "_SUCCESS"))
-    ]
-    return sorted(int(n.split("=", 1)[1]) for n in done)
+    return complete_versions(spark, os.path.join(output, "table"))
 
 
-def review_upsert_view(spark: SparkSession, tables_dir: str, output: str, through: int | None = None) -> DataFrame:
-    """The review table with every change so far merged in (merge on read).
+def _merged_reviews(spark: SparkSession, tables_dir: str, output: str, through: int | None = None) -> DataFrame:
+    """The review table as it is now with every change up to batch ``through``, and ``line_no``.
 
-    The base is the latest compacted table (see :func:`compact_review_upsert`),
-    or the review table when none exists; only change batches written after
-    it are merged.  Winners are reduced again across batches by the same
-    version order, so a line that arrives after a newer version of its review
-    never wins.  ``through`` stops at that batch.
+    ``line_no`` is null for rows of the review table, which give way to any
+    line.  Rows that came from a line keep theirs in the merged tables, so an
+    older version that arrives later loses against them.
     """
-    versions = _compacted_versions(spark, output)
-    if versions:
-        upto = versions[-1]
-        base = spark.read.parquet(os.path.join(output, "table", f"upto={upto}"))
-    else:
-        upto = -1
-        base = tables.reviews(spark, tables_dir, *REVIEW_TABLE_COLUMNS)
+    base = tables.reviews(spark, tables_dir, *REVIEW_TABLE_COLUMNS).dropDuplicates(["review_id"])
+    base = base.withColumn("line_no", F.lit(None).cast("bigint"))
     changes_path = os.path.join(output, "changes")
     if not path_exists(spark, changes_path):
-        return base.dropDuplicates(["review_id"])
-    changes = spark.read.parquet(changes_path).where(F.col("batch_id") > upto)
+        return base
+    versions = _compacted_versions(spark, output)
+    changes = spark.read.parquet(changes_path).where(F.col(BATCH_COLUMN) > (versions[-1] if versions else -1))
     if through is not None:
-        changes = changes.where(F.col("batch_id") <= through)
-    return upsert_reviews(base, latest_lines(changes.drop("batch_id")))
+        changes = changes.where(F.col(BATCH_COLUMN) <= through)
+    changes = changes.drop(BATCH_COLUMN)
+    if versions:
+        earlier = spark.read.parquet(os.path.join(output, "table", f"upto={versions[-1]}")).where("line_no is not null")
+        changes = changes.unionByName(earlier.withColumnRenamed("loaded_at", "arrived_at"))
+    winners = latest_lines(changes).withColumnRenamed("arrived_at", "loaded_at")
+    return base.join(winners.select("review_id"), "review_id", "left_anti").unionByName(winners)
+
+
+def review_upsert_view(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
+    """The review table with every change so far merged in (merge on read).
+
+    Lines already merged come from the latest merged table (see
+    :func:`compact_review_upsert`), later ones from the batches written since.
+    """
+    return _merged_reviews(spark, tables_dir, output).select(*REVIEW_TABLE_COLUMNS)
 
 
 def compact_review_upsert(spark: SparkSession, tables_dir: str, output: str) -> str:
@@ -307,18 +319,19 @@ def compact_review_upsert(spark: SparkSession, tables_dir: str, output: str) ->
     The version folder is named for the last batch it includes, so later views
     merge only newer batches; older versions stay until their owner removes them.
     """
-    changes_path = os.path.join(output, "changes")
-    batches = [int(n.split("=", 1)[1]) for n in list_names(spark, changes_path) if n.startswith("batch_id=")]
-    upto = max(batches, default=-1)
+    upto = max(numbers(spark, os.path.join(output, "changes"), BATCH_COLUMN), default=-1)
     target = os.path.join(output, "table", f"upto={upto}")
     if upto in _compacted_versions(spark, output):
         return target
-    review_upsert_view(spark, tables_dir, output, through=upto).write.parquet(target)
+    _merged_reviews(spark, tables_dir, output, through=upto).write.mode("overwrite").parquet(target)
     return target
 
 
-def stream_review_upsert(spark, tables_dir, output=None, checkpoint=None, max_files_per_trigger=None) -> DataFrame:
+def stream_review_upsert(
+    spark, tables_dir, output=None, checkpoint=None, max_files_per_trigger=None, merge_every=MERGE_EVERY
+) -> DataFrame:
     """Apply streamed new and edited reviews to the review table, latest version winning."""
     out, ck = _folders(spark, "stream-review-upsert", output, checkpoint)
-    _run(start_review_upsert(spark, tables_dir, out, ck, max_files_per_trigger))
+    _run(start_review_upsert(spark, tables_dir, out, ck, max_files_per_trigger, merge_every=merge_every))
+    compact_review_upsert(spark, tables_dir, out)
     return review_upsert_view(spark, tables_dir, out)

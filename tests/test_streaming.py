@@ -162,3 +162,28 @@ def test_continuous_run_stops_and_resumes(spark, sf001, tmp_path):
     assert _rows(J.active_users_view(spark, out)) == first
     (row,) = review_jobs.active_user_count(spark, sf001).collect()
     assert len(first) == row.n_users
+
+
+def test_snapshots_take_the_place_of_older_batches(spark, tmp_path):
+    from basketry.streaming.sinks import batch_writer, latest_rows, read_batches
+
+    table = str(tmp_path / "counts")
+    write = batch_writer(table, ["year"], every=2)
+    # Made-up running counts: each batch holds the years that changed.
+    for batch, rows in enumerate([[(2018, 1), (2019, 1)], [(2018, 2)], [(2020, 1)], [(2019, 4)], [(2018, 7)]]):
+        write(spark.createDataFrame(rows, "year int, n_reviews bigint"), batch)
+    write(spark.createDataFrame([(2018, 7)], "year int, n_reviews bigint"), 4)
+    batches = read_batches(spark, table)
+    assert not any(f"batch_id={n}/" in f for f in batches.inputFiles() for n in range(4))
+    assert {r.year: r.n_reviews for r in latest_rows(batches, ["year"]).collect()} == {2018: 7, 2019: 4, 2020: 1}
+
+
+def test_upsert_merges_while_the_stream_runs(spark, split_source, tmp_path):
+    _, full, waves = split_source
+    src, out = str(tmp_path / "src"), str(tmp_path / "upsert")
+    spark.read.parquet(f"{full}/review_rows.parquet").write.parquet(f"{src}/review_rows.parquet")
+    for wave in waves["review_json_lines"]:
+        wave.repartition(3).write.mode("append").parquet(f"{src}/review_json_lines.parquet")
+        got = J.stream_review_upsert(spark, src, output=out, max_files_per_trigger=1, merge_every=2)
+    assert J._compacted_versions(spark, out) == [1, 2, 3, 5]
+    assert _rows(got) == _rows(ingest_jobs.upsert_review_updates(spark, full))

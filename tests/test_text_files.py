@@ -71,3 +71,15 @@ def test_read_json_records_infers_schema(spark, tmp_path):
     df = text_files.read_json_records(spark, str(path))
     assert dict(df.dtypes) == {"business_id": "string", "stars": "double", "state": "string"}
     assert sorted((r.business_id, r.stars) for r in df.collect()) == [("b1", 4.5), ("b2", None)]
+
+
+def test_discarded_tables_are_deleted(spark):
+    import os
+
+    from basketry.session import discard, stored
+
+    table = stored(spark.range(5), "discard-test")
+    folder = os.path.dirname(table.inputFiles()[0].removeprefix("file:"))
+    assert table.count() == 5 and os.path.isdir(os.path.abspath(folder))
+    discard(table)
+    assert not os.path.exists(os.path.abspath(folder))
