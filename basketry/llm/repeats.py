@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.rolling import Rolling
 from basketry.llm.words import byte_batches
-from basketry.session import stored
+from basketry.session import discard, stored
 
 WINDOW, ANCHOR = 200, 64
 _REACH = WINDOW - ANCHOR + 1
@@ -161,16 +161,18 @@ def _repeated_runs(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
         names = ["n_bytes", "kept_sha256", "a", "n", "h", "whole", "left", "right", "middle"]
         return pd.DataFrame(dict(zip(names, [[len(d) for d in data], [hashlib.sha256(d).hexdigest() for d in data], *found])))
 
-    sizes = stored(keyed.select("id", "doc", find("text").alias("r")).select("id", "doc", "r.*"), "text-runs")
-    live = sizes.select("doc", F.explode(F.arrays_zip("a", "n", "h", "whole", "left", "right", "middle")).alias("r")).select("doc", "r.*")
+    found = stored(keyed.select("id", "doc", find("text").alias("r")).select("id", "doc", "r.*"), "text-runs")
+    live = found.select("doc", F.explode(F.arrays_zip("a", "n", "h", "whole", "left", "right", "middle")).alias("r")).select("doc", "r.*")
     live = stored(live.join(again.withColumnRenamed("key", "h"), "h", "left_semi"), "live-runs")
+    sizes = stored(found.select("id", "doc", "n_bytes", "kept_sha256"), "text-digests")
+    discard(found)
     kinds = live.groupBy("h", "whole").agg(F.count("*").alias("times"), F.min("doc").alias("first"))
     mixed = kinds.groupBy("h").agg(F.count("*").alias("n"), F.min("times").alias("least")).where("n > 1 and least = 1").select("h", F.lit(True).alias("open"))
     marked = live.join(kinds.join(mixed, "h", "left"), ["h", "whole"]).select(
         "doc", "a", "n", "left", "right", "middle", (F.col("times") > 1).alias("full"),
         (F.col("open").isNotNull() & ((F.col("times") == 1) | (F.col("doc") == F.col("first")))).alias("open"),
     ).where("full or open")
-    marked = stored(marked, "open-runs")
+    marked = kept = stored(marked, "open-runs")
     # Runs repeated as a whole have one in ``open`` only, so sides are counted per kind of run.
     sides = live.select("h", "whole", "left", "right").distinct().select(F.explode(F.array_distinct(F.array("left", "right"))).alias("side"))
     sides = sides.groupBy("side").count().where("count > 1").select("side", F.lit(True).alias("held"))
@@ -182,7 +184,10 @@ def _repeated_runs(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
     whole = marked.where("full").select("doc", "a", "n", F.lit(True).alias("full"), F.lit(False).alias("open"))
     part = marked.where("open and (left_held or right_held)").select("doc", (F.col("a") + first).alias("a"), (last - first + 1).alias("n"), F.lit(False).alias("full"), F.lit(True).alias("open"))
     marked = whole.union(part).distinct()
-    return sizes, stored(marked.groupBy("doc").agg(F.collect_list(F.struct("a", "n", "full", "open")).alias("runs")), "marked-runs")
+    of_doc = stored(marked.groupBy("doc").agg(F.collect_list(F.struct("a", "n", "full", "open")).alias("runs")), "marked-runs")
+    for table in (live, kept):
+        discard(table)
+    return sizes, of_doc
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
