@@ -6,14 +6,14 @@ Inputs are basket items ``(grp, basket_id, item)`` (see
 runs: the SON chunk, a year, or a single group 0.  Every level is keyed by
 ``grp``, so all chunks (or all years) are mined by the same Spark jobs.
 
-Level k works on *occurrences* ``(grp, basket_id, itemset, last)``: the frequent
-(k-1)-itemsets each basket holds.  Extending an occurrence by every item of the
-same basket greater than its last item gives each k-itemset exactly once per
-basket; a semi-join with the A-Priori candidates (frequent (k-1)-itemsets
-joined on their common prefix, pruned by their subsets) drops the rest before
-the grouped count.  Baskets are trimmed to frequent items first.  Each level's
-occurrences are checkpointed, so the lineage does not grow with the number of
-levels and a lost executor recomputes at most one level.
+Items and pairs are counted over all baskets by grouped counts.  Larger
+itemsets are found by their start: the rarest item of each, or more items
+where one start has very many rows.  The baskets that hold a start, trimmed to
+what is frequent with it, meet in one task, which joins itemsets that
+differ in their last item, level by level (`basketry.operators.extensions`).
+So the occurrences of larger itemsets, which can outnumber the input by far,
+are never written.  With the rarest item first, a popular item starts only
+itemsets of still more popular ones.
 
 Itemsets are sorted ``array<string>``; strings compare by code point.
 """
@@ -24,8 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.hashing import hash_bucket
+from basketry.operators.extensions import grown_itemsets, held_itemsets
 from basketry.operators.joins import broadcast_within, table_size
-from basketry.session import reliable_checkpoint
+from basketry.session import reliable_checkpoint, stored
+
+#: Most rows of baskets that one task searches for the itemsets that begin alike.
+START_ROWS = 4_000_000
+#: Most candidates, and most baskets, that one task compares.
+TOGETHER = 500_000
 
 
 def _persist(df: DataFrame) -> DataFrame:
@@ -191,40 +197,40 @@ def mine_frequent(
     size = table_size(f1)
     if not size[0] or max_size == 1:
         return _union(levels)
-    # Semi-joins against a level's frequent itemsets broadcast them behind
-    # their measured size, so the occurrence tables (the largest data here) are
-    # not shuffled for the filter.  The basket joins stay shuffle joins, which
-    # adaptive execution splits when one basket holds a large share of rows.
-    trimmed = _persist(items.join(broadcast_within(f1.select("grp", "item"), *size), ["grp", "item"], "left_semi"))
-
-    pairs = pairs_of(trimmed)
-    if pcy_buckets:
-        # Buckets count only pairs of frequent items: no other pair can be frequent.
-        pairs = pairs.withColumn("bucket", F.pmod(F.xxhash64("a", "b"), F.lit(pcy_buckets)))
-        buckets = _persist(_reaching(pairs, "bucket", th, part).select("grp", "bucket"))
-        pairs = pairs.join(broadcast_within(buckets, *table_size(buckets)), ["grp", "bucket"], "left_semi")
-    occ = pairs.select("grp", "basket_id", F.array("a", "b").alias("itemset"), F.col("b").alias("last"))
+    # Filters by a level's frequent itemsets broadcast them behind their
+    # measured size, so occurrences are not shuffled for them.  The basket
+    # joins stay shuffle joins, which adaptive execution splits when one basket
+    # holds a large share of rows.
+    trimmed = items.join(broadcast_within(f1, *size), ["grp", "item"])
+    held = _persist(trimmed.select("grp", F.array().cast("array<string>").alias("start"), "basket_id", F.struct("support", "item").alias("item")))
     k = 2
     while True:
-        # Occurrences are written once and read by the count and by the next
-        # extension.  Unfiltered pairs are counted on the fly instead, so the
-        # occurrences of all pairs are never written.
-        unfiltered = k == 2 and not pcy_buckets
-        if not unfiltered:
-            occ = _persist(occ)
-        fk = _persist(_reaching(occ, "itemset", th, part).select("grp", "itemset", F.lit(k).cast("int").alias("size"), "support"))
+        key = ["grp", "start", "basket_id"]
+        pairs = held.withColumnRenamed("item", "a").join(held.withColumnRenamed("item", "b"), key).where("a < b")
+        if pcy_buckets and k == 2:
+            # Buckets count only pairs of frequent items: no other pair can be frequent.
+            pairs = pairs.withColumn("bucket", F.pmod(F.xxhash64("a", "b"), F.lit(pcy_buckets)))
+            buckets = _persist(_reaching(pairs, "bucket", th, part).select("grp", "bucket"))
+            pairs = pairs.join(broadcast_within(buckets, *table_size(buckets)), ["grp", "bucket"], "left_semi")
+        # Pairs are made once to be counted and once to be extended, never written.
+        occ = pairs.select("grp", "basket_id", F.struct("start", "a", "b").alias("grown"))
+        fk = _persist(_reaching(occ, "grown", th, part))
+        whole = F.array_sort(F.concat("grown.start", F.array("grown.a.item", "grown.b.item")))
+        levels.append(fk.select("grp", whole.alias("itemset"), F.lit(k).cast("int").alias("size"), "support"))
         size = table_size(fk)
-        if not size[0]:
+        if not size[0] or k == max_size:
             break
-        levels.append(fk)
-        if max_size is not None and k >= max_size:
+        # All that grows from one start is found in one task, unless its rows are too many for that.
+        rows = F.sum("support").over(Window.partitionBy("grp", "grown.start", "grown.a"))
+        known = fk.select("grp", "grown", (rows > START_ROWS).alias("wide"))
+        occ = occ.join(broadcast_within(known, *size), ["grp", "grown"]).select(
+            "grp", F.concat("grown.start", F.array("grown.a.item")).alias("start"), "basket_id", F.col("grown.b").alias("item"), "wide"
+        )
+        levels.append(grown_itemsets(occ.where("not wide").drop("wide"), th, part, max_size))
+        if known.where("wide").isEmpty():
             break
-        occ = occ.join(broadcast_within(fk.select("grp", "itemset"), *size), ["grp", "itemset"], "left_semi")
-        if unfiltered:
-            occ = _persist(occ)
+        held = _persist(occ.where("wide").drop("wide"))
         k += 1
-        cands = broadcast_within(next_candidates(fk, k, size), *_candidates_size(*size))
-        occ = _extend(occ, trimmed).join(cands, ["grp", "itemset"], "left_semi")
     return _union(levels)
 
 
@@ -255,9 +261,31 @@ def contained_itemsets(items: DataFrame, candidates: DataFrame) -> DataFrame:
 def count_candidates(items: DataFrame, candidates: DataFrame) -> DataFrame:
     """``grp, itemset, size, support``: baskets holding each candidate, for those held by at least one.
 
-    ``candidates`` must be closed under subsets, see `contained_itemsets`.
+    Candidates meet the baskets that hold their first item, so no row is made
+    for a candidate and a basket.  Where very many candidates or baskets have
+    the same first item, they are dealt out over several tasks.
     """
-    return contained_itemsets(items, candidates).groupBy("grp", "itemset", "size").agg(F.count("*").alias("support"))
+    first = F.col("itemset")[0].alias("first")
+    n_held = items.groupBy(F.col("item").alias("first")).agg(F.count("*").alias("n_held"))
+    spread = _persist(candidates.groupBy(first).agg(F.count("*").alias("n")).join(n_held, "first").select(
+        "first", F.expr(f"n div {TOGETHER} + 1").alias("heaps"), F.expr(f"n_held div {TOGETHER} + 1").alias("slices")
+    ))
+    near = broadcast_within(spread, *table_size(spread))
+    deal = lambda key, n: F.pmod(F.xxhash64(key), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    key = ["grp", "first", "heap", "slice"]
+    asked = candidates.select("itemset", first).join(near, "first").crossJoin(F.broadcast(items.select("grp").distinct()))
+    asked = asked.select("grp", "first", deal("itemset", "heaps").alias("heap"), every("slices").alias("slice"), "itemset")
+    starts = items.withColumnRenamed("item", "first").join(near, "first").select("grp", "basket_id", "first", "heaps", deal("basket_id", "slices").alias("slice"))
+    held = starts.join(items, ["grp", "basket_id"]).where("item >= first").select(
+        "grp", "first", every("heaps").alias("heap"), "slice", F.col("basket_id").cast("string").alias("basket"), "item"
+    )
+    # Both sides come from the same items; the aliases tell their columns apart.
+    asked = asked.repartition(*key).distinct().select(*[F.col(c).alias(c) for c in asked.columns])
+    counts = held_itemsets(held, asked, key)
+    if spread.where("slices > 1").isEmpty():
+        return counts
+    return counts.groupBy("grp", "itemset", "size").agg(F.sum("support").alias("support"))
 
 
 def _empty_levels(items: DataFrame) -> DataFrame:
@@ -312,7 +340,7 @@ def son_mine_groups(
     scaled = sizes.join(F.broadcast(thresholds), "grp").select(
         F.struct("grp", "chunk").alias("grp"), F.expr("(threshold * n_chunk + n - 1) div n").alias("threshold")
     )
-    found = _persist(mine_frequent(baskets, scaled, pcy_buckets=pcy_buckets, part=F.struct("grp", "basket_id.chunk")))
+    found = stored(mine_frequent(baskets, scaled, pcy_buckets=pcy_buckets, part=F.struct("grp", "basket_id.chunk")), "son-itemsets")
     frequent = found.join(F.broadcast(thresholds), "grp").where(F.col("support") >= F.col("threshold"))
     return found.select("grp", "itemset", "size"), frequent.select("grp", "itemset", "size", "support")
 

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from basketry.functions.hashing import hash_bucket
+from basketry.operators import extensions
 from basketry.operators import itemsets as I
 from basketry.operators import joins
 
@@ -35,3 +36,26 @@ def test_son_counts_per_chunk(spark, monkeypatch, bound, buckets):
     total = {s: n for s, n in _subset_counts(BASKETS.values()).items() if n >= t}
     assert {tuple(r.itemset): r.support for r in frequent.collect()} == total
     assert max(map(len, total)) > 2
+
+
+def _rows(baskets):
+    return [(0, u, c) for u, b in baskets.items() for c in b]
+
+
+@pytest.mark.parametrize("wide, block", [(0, 1), (0, 1 << 21), (1 << 20, 1)])
+def test_itemsets_of_wide_starts_and_small_blocks(spark, monkeypatch, wide, block):
+    monkeypatch.setattr(I, "START_ROWS", wide)
+    monkeypatch.setattr(extensions, "BLOCK", block)
+    items = spark.createDataFrame(_rows(BASKETS), "grp int, basket_id string, item string")
+    got = {tuple(r.itemset): (r.size, r.support) for r in I.mine_frequent(items, I.thresholds_table(items, 4)).collect()}
+    assert got == {s: (len(s), n) for s, n in _subset_counts(BASKETS.values()).items() if n >= 4}
+
+
+@pytest.mark.parametrize("together", [1, 500_000])
+def test_candidates_are_counted_however_they_are_dealt_out(spark, monkeypatch, together):
+    monkeypatch.setattr(I, "TOGETHER", together)
+    items = spark.createDataFrame(_rows(BASKETS), "grp int, basket_id string, item string")
+    counts = _subset_counts(BASKETS.values())
+    asked = spark.createDataFrame([(list(s),) for s in [*counts, *list(counts)[:5], ("a", "z"), ("z",)]], "itemset array<string>")
+    got = I.count_candidates(items, asked).collect()
+    assert sorted((tuple(r.itemset), r.support) for r in got) == sorted(counts.items())
