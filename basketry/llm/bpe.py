@@ -15,9 +15,11 @@ import base64
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ END_OF_TEXT = "<|endoftext|>"
 REACH, SPACING = 16, 512
 #: Least and most characters of kept parts, and how many characters a worker keeps.
 SHORTEST, KEPT = 64, 4_000_000
+#: Bytes of text, or tokens, that a worker turns at once.
+TOGETHER = 1 << 20
 #: No token spans a single space between two other characters and what stands before it.
 SAFE = re.compile(r"(?<=[^\s]) (?=[^\s])")
 #: White space of this length is encoded apart: the pattern can't match all of a much longer run.
@@ -104,6 +108,15 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def in_pieces(column: pa.Array) -> Iterator[pa.Array]:
+    """The rows of texts or token lists in slices of about ``TOGETHER`` bytes or tokens, so long rows take no more memory."""
+    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    whole = np.cumsum(pc.fill_null(length(column), 0).to_numpy(), dtype=np.int64) // TOGETHER
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(whole)) + 1).tolist(), len(column)]):
+        if end > start:
+            yield column.slice(start, end - start)
+
+
 def encoded(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """Add the token ids of every whole text as an array; null encodes as the empty text.
 
@@ -111,21 +124,23 @@ def encoded(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_col: st
     can read.  The tokens are those of the tokenizers library for the same
     vocabulary; the rank-based encoder is several times faster.
     """
-    @F.pandas_udf("array<int>")
-    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = encoder(tokenizer)
-        for texts in parts:
-            yield pd.Series([model.encode(t or "") for t in texts])
+        for texts in chain.from_iterable(map(in_pieces, parts)):
+            ids = [model.encode(t.as_py() or "") for t in texts]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
 
     return docs.withColumn(ids_col, encode(text_col))
 
 
 def decoded(docs: DataFrame, tokenizer: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
     """Add the text that the token ids stand for."""
-    @F.pandas_udf("string")
-    def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = encoder(tokenizer)
-        for ids in parts:
-            yield pd.Series([model.decode(np.asarray(x, np.int32)) if x is not None else None for x in ids])
+        for ids in chain.from_iterable(map(in_pieces, parts)):
+            yield pa.array([model.decode(x.values.to_numpy()) if x.is_valid else None for x in ids], pa.string())
 
     return docs.withColumn(text_col, decode(ids_col))

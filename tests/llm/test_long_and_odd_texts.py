@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from basketry.llm import bpe, secret_scan
 
@@ -37,3 +39,15 @@ def test_texts_share_chunks():
         text = f"Text {k} begins. {passage} It ends {k}."
         assert model.encode(text).tolist() == model.plain(text).tolist()
     assert sum(map(len, model.seen)) < 0.3 * 20 * len(passage)
+
+
+def test_texts_are_turned_in_slices_of_bounded_length(spark):
+    """A worker holds the tokens of about a mebibyte of text, however many or long the rows of a batch are."""
+    texts = [None, "", "ab " * 200_000, None, *["some words " * 20_000] * 12, ""]
+    slices = list(bpe.in_pieces(pa.array(texts)))
+    assert pa.concat_arrays(slices).to_pylist() == texts
+    assert len(slices) == 4 and max(pc.sum(pc.binary_length(s)).as_py() for s in slices) < 2 * bpe.TOGETHER
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = bpe.decoded(bpe.encoded(docs, ranks), ranks).orderBy("doc_id").collect()
+    assert [r.decoded for r in found] == [t or "" for t in texts]
