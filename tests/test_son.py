@@ -4,6 +4,7 @@ from itertools import combinations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.functions.hashing import hash_bucket
 from basketry.operators import extensions
@@ -59,3 +60,19 @@ def test_candidates_are_counted_however_they_are_dealt_out(spark, monkeypatch, t
     asked = spark.createDataFrame([(list(s),) for s in [*counts, *list(counts)[:5], ("a", "z"), ("z",)]], "itemset array<string>")
     got = I.count_candidates(items, asked).collect()
     assert sorted((tuple(r.itemset), r.support) for r in got) == sorted(counts.items())
+
+
+def test_many_candidates_are_packed_into_few_rows_to_be_counted(spark):
+    names = "abcdefghijk"
+    asked = [(list(s), s[0], 0, 1) for k in range(1, len(names) + 1) for s in combinations(names, k)]
+    packs = extensions.packed_itemsets(spark.createDataFrame(asked, "itemset array<string>, first string, heap long, slices long").coalesce(1))
+    assert packs.count() == len(names)
+
+
+def test_itemsets_of_one_start_are_written_by_several_tasks(spark):
+    names = "abcdefghijk"
+    items = spark.createDataFrame(_rows({u: names for u in ("u1", "u2", "u3")}), "grp int, basket_id string, item string")
+    found = I.mine_frequent(items, I.thresholds_table(items, 3)).where("size > 2 and array_contains(itemset, 'a')")
+    tasks = found.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 2 ** 10 - 1 - 10
+    assert max(r["count"] for r in tasks) < 2 ** 9
