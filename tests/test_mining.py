@@ -87,6 +87,14 @@ def test_frequent_itemsets_and_son(spark, sf001, odd):
         assert _sets(M.itemset_support(spark, folder)) == set(support.items())
 
 
+def test_candidates_are_not_written_again_to_be_verified(spark, sf001, monkeypatch):
+    written = []
+    monkeypatch.setattr(M, "materialise", lambda df: written.append(df.columns) or df)
+    found = _sets(M.son_verify(spark, sf001))
+    assert found == set(brute.apriori(list(brute.visit_baskets(sf001, 2017).values()), 10).items())
+    assert written == [["grp", "basket_id", "item"]]
+
+
 def test_frequent_itemsets_low_threshold(spark, sf001):
     baskets = brute.visit_baskets(sf001, 2017)
     want = set(brute.apriori(list(baskets.values()), 3).items())
