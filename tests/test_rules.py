@@ -11,10 +11,12 @@ import brute
 import numpy as np
 import pandas as pd
 import pytest
+from basketry.operators import itemsets as I
 from basketry.operators import keywords as K
 from basketry.operators import ratings as T
 from basketry.operators import rules as R
 from basketry.operators import sequences as Q
+from basketry.operators.extensions import surest_items
 from basketry.plans import rule_jobs, similarity_jobs, word_jobs
 
 
@@ -56,6 +58,29 @@ def test_no_rules_without_pairs(spark):
     assert rules.count() == 0 and R.suggestions(items, rules, 5).count() == 0
 
 
+@pytest.mark.parametrize("together", [3, 500_000])
+def test_each_meeting_of_rules_and_baskets_hands_on_few_suggestions(spark, monkeypatch, together):
+    monkeypatch.setattr(I, "TOGETHER", together)
+    rng = random.Random(5)
+    baskets = {f"u{i}": {x for x in "abcdefgh" if rng.random() < 0.5} for i in range(30)}
+    items = spark.createDataFrame([(0, u, x) for u, b in baskets.items() for x in b], "grp int, basket_id string, item string")
+    plain = _plain_rules(baskets, 3)
+    rules = spark.createDataFrame([(list(a), j, float(c)) for (a, j), (_, c, _) in plain.items()], "antecedent array<string>, consequent string, confidence double")
+    asked = rules.selectExpr("concat(antecedent, array(consequent)) as itemset", "confidence as weight")
+    held, packs, _ = I.met(items, asked, needed="true")
+    meetings = packs.select(I.MEET).distinct().groupBy("first", "slice").count().collect()
+    per_basket = surest_items(held, packs, I.MEET, 2).groupBy("basket").count().collect()
+    assert max(r["count"] for r in per_basket) <= 2 * sum(r["count"] for r in meetings)
+    want = set()
+    for user, basket in baskets.items():
+        best = defaultdict(float)
+        for (antecedent, item), (_, confidence, _) in plain.items():
+            if item not in basket and set(antecedent) <= basket:
+                best[item] = max(best[item], float(confidence))
+        want |= {(user, k + 1, item, best[item]) for k, item in enumerate(sorted(best, key=lambda i: (-best[i], i))[:2])}
+    assert {tuple(r) for r in R.suggestions(items, rules, 2).collect()} == want
+
+
 def _plain_sequences(visits: list[tuple], t: int) -> dict:
     """Every supported sequence, by walking through each person's visits."""
     by = defaultdict(list)
