@@ -1,10 +1,9 @@
 """Market baskets built from visit or review pairs.
 
 Mining works on the vertical form ``(group, basket_id, item)``: one row per
-distinct item of a basket.  A basket is never gathered into one array for
-mining, so a hot business (case 2) or a power reviewer (case 1) is spread over
-tasks by the joins and aggregates that follow.  The array form, one row per
-basket, is built only when a caller asks for it.
+distinct item of a basket.  Mining itself gathers only the frequent items of a
+basket into an array.  The full array form, one row per basket, is built only
+when a caller asks for it.
 """
 
 from __future__ import annotations

@@ -85,6 +85,34 @@ def _blocks(found: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np
     yield from joined()
 
 
+def _joined(
+    items: np.ndarray, baskets: np.ndarray, parts: np.ndarray, least: np.ndarray, n_items: int, deepest: int | None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Members and supports of the itemsets that at least ``least[p]`` baskets of some part ``p`` hold.
+
+    ``baskets[i]`` holds ``items[i]``; ``parts`` has the part of each basket.
+    """
+    counts = np.bincount(parts[baskets] * n_items + items, minlength=len(least) * n_items).reshape(len(least), -1)
+    order = np.flatnonzero((counts >= least[:, None]).any(0))
+    if not len(order):
+        return
+    order = order[np.argsort(counts.sum(0)[order], kind="stable")]
+    place = np.full(n_items, -1)
+    place[order] = np.arange(len(order))
+    kept = place[items] >= 0
+    bits = as_bits(place[items[kept]], baskets[kept], (len(order), len(parts)))
+    masks = as_bits(parts, np.arange(len(parts)), (len(least), len(parts)))
+
+    def reached(both: np.ndarray) -> np.ndarray:
+        if len(masks) == 1:
+            return held_by(both) >= least[0]
+        return np.any([held_by(both & mask) >= n for mask, n in zip(masks, least)], axis=0)
+
+    single = order[:, None].astype(np.int32)
+    yield single, held_by(bits)
+    yield from larger(single, bits, np.full(len(bits), len(bits)), reached, deepest)
+
+
 def _named(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each itemset of the packed blocks as a sorted list of names."""
     for batch in packs:
@@ -106,46 +134,50 @@ def _named(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["grp", "itemset", "size", "support"])
 
 
-def grown_itemsets(held: DataFrame, thresholds: DataFrame, part: Column | None = None, max_size: int | None = None) -> DataFrame:
+def grown_itemsets(held: DataFrame, thresholds: DataFrame, heaps: int, part: Column | None = None, max_size: int | None = None) -> DataFrame:
     """``grp, itemset, size, support``: frequent itemsets of a start and at least two more items.
 
-    ``held`` has ``grp, start, basket_id, item`` for each item that is frequent
-    with the start, as ``struct<support, item>``; larger itemsets take items in
-    that order.  ``thresholds`` and ``part`` are those of mining.
+    ``held`` has ``grp, start, basket_id, items, skip`` for each basket that
+    holds a start, with the items that may join it, in an order that all baskets
+    share.  The first item to join belongs to one of ``heaps`` heaps, and a
+    basket goes to a heap once, with what follows its first item there.  Itemsets
+    whose first item is in ``skip`` are left out.  ``thresholds`` and ``part``
+    are those of mining.
     """
     th = thresholds.select(F.col("grp").alias("_part"), "threshold")
-    rows = held.withColumn("_part", part if part is not None else F.col("grp")).join(F.broadcast(th), "_part").select(
-        "grp", "start", F.col("basket_id").cast("string").alias("basket"), F.col("_part").cast("string").alias("part"), "threshold",
-        F.col("item.item").alias("item"), F.col("item.support").alias("common"),
-    )
+    heap = lambda x: F.when(~F.coalesce(F.array_contains("skip", x), F.lit(False)), F.pmod(F.xxhash64(x), F.lit(heaps)))
+    dealt = held.withColumn("heaps", F.transform("items", heap)).select("*", F.explode(F.array_distinct("heaps")).alias("heap")).where("heap is not null")
+    begin = F.array_position("heaps", F.col("heap")).cast("int")
+    firsts = F.filter(F.transform("heaps", lambda x, i: F.when(x == F.col("heap"), i + 1 - begin)), lambda i: i.isNotNull())
+    rows = dealt.withColumn("_part", part if part is not None else F.col("grp")).join(F.broadcast(th), "_part").select(
+        "grp", "start", "heap", F.col("_part").cast("string").alias("part"), "threshold",
+        firsts.alias("firsts"), F.slice("items", begin, F.size("items")).alias("items"),
+    ).where(F.size("items") > 1)
 
     def grow(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
         start = key[1].as_py()
-        column = lambda name: table[name].combine_chunks().dictionary_encode()
-        items, baskets, parts = column("item"), column("basket"), column("part")
+        held, firsts = (table[name].combine_chunks() for name in ("items", "firsts"))
+        items = held.flatten().dictionary_encode()
         rows, names = items.indices.to_numpy(), items.dictionary
-        common = np.zeros(len(names), np.int64)
-        common[rows] = table["common"].to_numpy()
-        order = pc.sort_indices(pa.table({"common": common, "name": names}), [("common", "ascending"), ("name", "ascending")]).to_numpy()
-        shape = len(names), len(baskets.dictionary)
-        bits = as_bits(rows, baskets.indices.to_numpy(), shape)[order]
-        numbers, first = np.unique(parts.indices.to_numpy(), return_index=True)
-        least = table["threshold"].to_numpy()[first]
-        masks = as_bits(parts.indices.to_numpy(), baskets.indices.to_numpy(), (len(numbers), shape[1]))
-
-        def reached(both: np.ndarray) -> np.ndarray:
-            if len(masks) == 1:
-                return held_by(both) >= least[0]
-            return np.any([held_by(both & mask) >= n for mask, n in zip(masks, least)], axis=0)
-
-        deepest = max_size - len(start) if max_size else None
-        for found, support in _blocks(larger(order[:, None].astype(np.int32), bits, np.full(len(bits), len(bits)), reached, deepest)):
-            used, inside = np.unique(found, return_inverse=True)
-            # Column after column: neighbours mostly begin alike, so this packs well.
-            packed = (pa.compress(x.astype(np.int32).tobytes(), "zstd", asbytes=True) for x in (inside.reshape(found.shape).T, support))
-            row = [start, names.take(pa.array(used)).to_pylist(), len(start) + found.shape[1], len(found), *packed]
-            yield pa.RecordBatch.from_arrays([pa.repeat(key[0], 1), *(pa.array([x], kind) for x, kind in zip(row, kinds))], fields)
+        ends = np.cumsum(pc.list_value_length(held).to_numpy(), dtype=np.int64)
+        parts = table["part"].combine_chunks().dictionary_encode().indices.to_numpy()
+        least = table["threshold"].to_numpy()[np.unique(parts, return_index=True)[1]]
+        basket = np.repeat(np.arange(len(held)), pc.list_value_length(firsts).to_numpy())
+        at = np.r_[0, ends][basket] + firsts.flatten().to_numpy()
+        by_first = np.argsort(rows[at], kind="stable")
+        for some in np.split(by_first, np.flatnonzero(np.diff(rows[at][by_first])) + 1):
+            # What follows the first item in each basket that holds it.
+            begins, many = at[some] + 1, ends[basket[some]] - at[some] - 1
+            inside = np.repeat(np.arange(len(some)), many)
+            after = rows[np.arange(len(inside)) + (begins - np.cumsum(many) + many)[inside]]
+            for found, support in _blocks(_joined(after, inside, parts[basket[some]], least, len(names), max_size and max_size - len(start) - 1)):
+                used, members = np.unique(found, return_inverse=True)
+                # Column after column: neighbours mostly begin alike, so this packs well.
+                packed = (pa.compress(x.astype(np.int32).tobytes(), "zstd", asbytes=True) for x in (members.reshape(found.shape).T, support))
+                whole = [*start, names[int(rows[at[some[0]]])].as_py()]
+                row = [whole, names.take(pa.array(used)).to_pylist(), len(whole) + found.shape[1], len(found), *packed]
+                yield pa.RecordBatch.from_arrays([pa.repeat(key[0], 1), *(pa.array([x], kind) for x, kind in zip(row, kinds))], fields)
 
     kinds = [pa.list_(pa.string()), pa.list_(pa.string()), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
     fields = ["grp", "start", "names", "size", "n", "members", "support"]
@@ -154,7 +186,7 @@ def grown_itemsets(held: DataFrame, thresholds: DataFrame, part: Column | None =
     packs = packs.add("size", "integer").add("n", "integer").add("members", "binary").add("support", "binary")
     # One start can have most of the itemsets, so they are dealt out before they are written in full.
     tasks = int(held.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.groupBy("grp", "start").applyInArrow(grow, packs).repartition(tasks).mapInArrow(_named, schema)
+    return rows.groupBy("grp", "start", "heap").applyInArrow(grow, packs).repartition(tasks).mapInArrow(_named, schema)
 
 
 def _itemset_schema(grp: DataType) -> StructType:

@@ -6,14 +6,14 @@ Inputs are basket items ``(grp, basket_id, item)`` (see
 runs: the SON chunk, a year, or a single group 0.  Every level is keyed by
 ``grp``, so all chunks (or all years) are mined by the same Spark jobs.
 
-Items and pairs are counted over all baskets by grouped counts.  Larger
-itemsets are found by their start: the rarest item of each, or more items
-where one start has very many rows.  The baskets that hold a start, trimmed to
-what is frequent with it, meet in one task, which joins itemsets that
-differ in their last item, level by level (`basketry.operators.extensions`).
-So the occurrences of larger itemsets, which can outnumber the input by far,
-are never written.  With the rarest item first, a popular item starts only
-itemsets of still more popular ones.
+Items are counted over all baskets by grouped counts.  Larger itemsets are
+found by their start: the rarest item of each, or more items where one start
+has very many rows.  The baskets that hold a start, each with its more frequent
+items, meet in one task, which joins itemsets that differ in their last item,
+level by level (`basketry.operators.extensions`).  So the
+occurrences of pairs and larger itemsets, which can outnumber the input by
+far, are never written.  With the rarest item first, a popular item starts
+only itemsets of still more popular ones.
 
 Itemsets are sorted ``array<string>``; strings compare by code point.
 """
@@ -187,43 +187,56 @@ def mine_frequent(
     size = table_size(f1)
     if not size[0] or max_size == 1:
         return _union(levels)
-    # Filters by a level's frequent itemsets broadcast them behind their
-    # measured size, so occurrences are not shuffled for them.  The basket
-    # joins stay shuffle joins, which adaptive execution splits when one basket
-    # holds a large share of rows.
+    # Filters by frequent itemsets broadcast them behind their measured size, so baskets are not shuffled for them.
     trimmed = items.join(broadcast_within(f1, *size), ["grp", "item"])
-    held = _persist(trimmed.select("grp", F.array().cast("array<string>").alias("start"), "basket_id", F.struct("support", "item").alias("item")))
+    held = _persist(_in_order(trimmed.withColumn("start", F.array().cast("array<string>")), F.struct("support", "item")))
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     k = 2
     while True:
-        key = ["grp", "start", "basket_id"]
-        pairs = held.withColumnRenamed("item", "a").join(held.withColumnRenamed("item", "b"), key).where("a < b")
+        begun = _further(held)
+        if not pcy_buckets or k > 2:
+            # All that grows from one start is found in one task, unless its rows are too many for that.
+            rows = _persist(begun.groupBy("grp", "start").agg(F.sum(F.size("items")).alias("n")))
+            heaps = max(tasks, (rows.agg(F.sum("n")).first()[0] or 0) // max(START_ROWS, 1) + 1)
+            wide = rows.where(F.col("n") > START_ROWS).select("grp", "start")
+            n_wide = table_size(wide)
+            skip = wide.groupBy("grp", F.slice("start", 1, k - 2).alias("start")).agg(F.collect_set(F.element_at("start", -1)).alias("skip"))
+            some = held.join(skip, ["grp", "start"], "left") if n_wide[0] else held.withColumn("skip", F.lit(None).cast("array<string>"))
+            levels.append(grown_itemsets(some, th, heaps, part, max_size))
+            if not n_wide[0]:
+                break
+            begun = begun.join(broadcast_within(wide, *n_wide), ["grp", "start"], "left_semi")
+        grown = begun.select("grp", "start", "basket_id", F.posexplode("items").alias("at", "item"))
         if pcy_buckets and k == 2:
             # Buckets count only pairs of frequent items: no other pair can be frequent.
-            pairs = pairs.withColumn("bucket", F.pmod(F.xxhash64("a", "b"), F.lit(pcy_buckets)))
-            buckets = _persist(_reaching(pairs, "bucket", th, part).select("grp", "bucket"))
-            pairs = pairs.join(broadcast_within(buckets, *table_size(buckets)), ["grp", "bucket"], "left_semi")
-        # Pairs are made once to be counted and once to be extended, never written.
-        occ = pairs.select("grp", "basket_id", F.struct("start", "a", "b").alias("grown"))
-        fk = _persist(_reaching(occ, "grown", th, part))
-        whole = F.array_sort(F.concat("grown.start", F.array("grown.a.item", "grown.b.item")))
+            grown = grown.withColumn("bucket", F.pmod(F.xxhash64("start", "item"), F.lit(pcy_buckets)))
+            buckets = _persist(_reaching(grown, "bucket", th, part).select("grp", "bucket"))
+            grown = grown.join(broadcast_within(buckets, *table_size(buckets)), ["grp", "bucket"], "left_semi")
+        fk = _persist(_reaching(grown.withColumn("grown", F.struct("start", "item")), "grown", th, part).select("grp", "grown.*", "support"))
+        whole = F.array_sort(F.concat("start", F.array("item")))
         levels.append(fk.select("grp", whole.alias("itemset"), F.lit(k).cast("int").alias("size"), "support"))
         size = table_size(fk)
         if not size[0] or k == max_size:
             break
-        # All that grows from one start is found in one task, unless its rows are too many for that.
-        rows = F.sum("support").over(Window.partitionBy("grp", "grown.start", "grown.a"))
-        known = fk.select("grp", "grown", (rows > START_ROWS).alias("wide"))
-        occ = occ.join(broadcast_within(known, *size), ["grp", "grown"]).select(
-            "grp", F.concat("grown.start", F.array("grown.a.item")).alias("start"), "basket_id", F.col("grown.b").alias("item"), "wide"
-        )
-        levels.append(grown_itemsets(occ.where("not wide").drop("wide"), th, part, max_size))
-        if known.where("wide").isEmpty():
-            break
-        held = _persist(occ.where("wide").drop("wide"))
+        kept = grown.join(broadcast_within(fk.drop("support"), *size), ["grp", "start", "item"], "left_semi")
+        held = _persist(_in_order(kept, F.struct("at", "item")))
         k += 1
     return _union(levels)
 
 
+def _in_order(rows: DataFrame, order: Column) -> DataFrame:
+    """``grp, start, basket_id, items``: the items that each basket has for a start, in the order of ``order``."""
+    items = F.transform(F.array_sort(F.collect_list(order)), lambda x: x["item"])
+    return rows.groupBy("grp", "start", "basket_id").agg(items.alias("items"))
+
+
+def _further(held: DataFrame) -> DataFrame:
+    """The same baskets once for each item that can join the start, with the items that come after it."""
+    each = held.select("grp", "start", "basket_id", "items", F.posexplode("items").alias("at", "item"))
+    rest = F.slice("items", F.col("at") + 2, F.size("items"))
+    return each.select("grp", F.concat("start", F.array("item")).alias("start"), "basket_id", rest.alias("items")).where(F.size("items") > 0)
+
+
 #: What baskets and the itemsets packed for them must have in common to meet in one task.
 MEET = ["grp", "first", "heap", "slice"]
 

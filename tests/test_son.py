@@ -76,3 +76,13 @@ def test_itemsets_of_one_start_are_written_by_several_tasks(spark):
     tasks = found.groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in tasks) == 2 ** 10 - 1 - 10
     assert max(r["count"] for r in tasks) < 2 ** 9
+
+
+def test_pairs_are_counted_where_their_start_is_searched(spark, monkeypatch):
+    counted = []
+    reaching = I._reaching
+    monkeypatch.setattr(I, "_reaching", lambda rows, key, *more: counted.append(key) or reaching(rows, key, *more))
+    items = spark.createDataFrame(_rows(BASKETS), "grp int, basket_id string, item string")
+    found = I.mine_frequent(items, I.thresholds_table(items, 4), max_size=2)
+    assert found.where("size = 2").count() == sum(n >= 4 for s, n in _subset_counts(BASKETS.values()).items() if len(s) == 2)
+    assert counted == ["item"]
