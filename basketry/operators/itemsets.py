@@ -20,6 +20,8 @@ Itemsets are sorted ``array<string>``; strings compare by code point.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ from basketry.session import reliable_checkpoint, stored
 START_ROWS = 4_000_000
 #: Most candidates, and most baskets, that one task compares.
 TOGETHER = 500_000
+#: Fewest baskets of a sample that tell of an itemset: all subsets of what two or three have in common can be too many.
+LEAST_SAMPLED = 5
 
 
 def _persist(df: DataFrame) -> DataFrame:
@@ -387,21 +391,18 @@ def sample_baskets(items: DataFrame, fraction: float, seed: int) -> DataFrame:
     return items.where(u < F.lit(int(fraction * scale)))
 
 
-def _negative_border(known: DataFrame, all_items: DataFrame, counted: DataFrame) -> DataFrame:
-    """Itemsets not yet counted whose every subset one smaller is in ``known``.
+def _negative_border(known: DataFrame, items: DataFrame) -> Iterator[DataFrame]:
+    """Itemsets not in ``known`` whose every subset one smaller is, those of one size at a time, smallest first.
 
     ``known`` holds ``grp, itemset, size`` and is closed under subsets.
     """
-    singles = all_items.select("grp", F.array("item").alias("itemset")).distinct()
-    max_k = known.agg(F.max("size")).first()[0] or 0
-    levels = [singles]
-    for k in range(2, max_k + 2):
-        prev = known.where(F.col("size") == k - 1)
-        levels.append(next_candidates(prev, k).select("grp", "itemset"))
-    border = levels[0]
-    for lv in levels[1:]:
-        border = border.unionByName(lv)
-    return border.join(counted.select("grp", "itemset"), ["grp", "itemset"], "left_anti").distinct()
+    largest = known.agg(F.max("size")).first()[0] or 0
+    for k in range(1, largest + 2):
+        if k == 1:
+            asked = items.select("grp", F.array("item").alias("itemset")).distinct()
+        else:
+            asked = next_candidates(known.where(F.col("size") == k - 1), k).select("grp", "itemset")
+        yield asked.join(known.where(F.col("size") == k).select("grp", "itemset"), ["grp", "itemset"], "left_anti")
 
 
 def sampled_frequent_itemsets(items: DataFrame, t: int, fraction: float = 0.2, seed: int = 17) -> DataFrame:
@@ -410,35 +411,20 @@ def sampled_frequent_itemsets(items: DataFrame, t: int, fraction: float = 0.2, s
     Toivonen's method: mine the sample at a lowered threshold, then count the
     sample's itemsets and their negative border (the smallest itemsets not
     found in the sample) over all baskets.  When no border itemset is frequent,
-    the frequent itemsets found are all of them.  Otherwise the frequent
-    border itemsets join the known ones and the new border is counted, until
-    none is frequent, so the result is exact whatever the sample.  Returns
-    ``grp, itemset, size, support`` with supports over all baskets.
+    the frequent itemsets found are all of them.  Otherwise the sample has
+    missed some, and all baskets are mined, so the result is exact whatever the
+    sample.  Returns ``grp, itemset, size, support`` with supports over all
+    baskets.
     """
     sample = sample_baskets(items, fraction, seed)
     n_all = items.select("basket_id").distinct().count()
     n_sample = sample.select("basket_id").distinct().count()
     if n_all == 0:
         return _empty_levels(items)
-    lowered = max(2, int(0.8 * t * n_sample / n_all))
-    known = _persist(
-        mine_frequent(sample, thresholds_table(sample, lowered)).select("grp", "itemset", "size")
-    )
-    counted = _persist(items.limit(0).select("grp", F.array("item").alias("itemset"), F.lit(0).alias("size"),
-                                               F.lit(0).cast("bigint").alias("support")))
-    while True:
-        border = _persist(_negative_border(known, items, counted).withColumn("size", F.size("itemset").cast("int")))
-        to_count = known.join(counted.select("grp", "itemset"), ["grp", "itemset"], "left_anti").unionByName(border)
-        new_counts = count_candidates(items, known.select("itemset").unionByName(border.select("itemset")))
-        counted = _persist(
-            counted.unionByName(new_counts.join(to_count.select("grp", "itemset"), ["grp", "itemset"], "left_semi"))
-        )
-        frequent_border = border.join(
-            counted.where(F.col("support") >= t).select("grp", "itemset"), ["grp", "itemset"], "left_semi"
-        )
-        if frequent_border.isEmpty():
-            break
-        known = _persist(
-            counted.where(F.col("support") >= t).select("grp", "itemset", "size")
-        )
-    return counted.where(F.col("support") >= t)
+    lowered = max(LEAST_SAMPLED, int(0.8 * t * n_sample / n_all))
+    known = _persist(mine_frequent(sample, thresholds_table(sample, lowered)).select("grp", "itemset", "size"))
+    for border in _negative_border(known, items):
+        missed = count_candidates(items, _persist(border).select("itemset")).where(F.col("support") >= t)
+        if not missed.isEmpty():
+            return mine_frequent(items, thresholds_table(items, t))
+    return count_candidates(items, known.select("itemset")).where(F.col("support") >= t)

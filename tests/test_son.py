@@ -86,3 +86,16 @@ def test_pairs_are_counted_where_their_start_is_searched(spark, monkeypatch):
     found = I.mine_frequent(items, I.thresholds_table(items, 4), max_size=2)
     assert found.where("size = 2").count() == sum(n >= 4 for s, n in _subset_counts(BASKETS.values()).items() if len(s) == 2)
     assert counted == ["item"]
+
+
+def test_what_few_sampled_baskets_share_is_not_mined(spark, monkeypatch):
+    users = spark.createDataFrame([(0, f"u{i}", "x") for i in range(60)], "grp int, basket_id string, item string")
+    sampled = sorted(r.basket_id for r in I.sample_baskets(users, 0.2, 17).collect())
+    assert len(sampled) > 3
+    alike = spark.createDataFrame([(0, u, c) for u in sampled[:3] for c in "abcdefghij"], users.schema)
+    sizes = []
+    mine = I.mine_frequent
+    monkeypatch.setattr(I, "mine_frequent", lambda *a, **b: (found := mine(*a, **b), sizes.append(found.count()))[0])
+    found = I.sampled_frequent_itemsets(users.union(alike), 10).collect()
+    assert [(r.itemset, r.support) for r in found] == [(["x"], 60)]
+    assert max(sizes) == 1
